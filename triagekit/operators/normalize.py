@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagekit import constants as K
-from triagekit.functions.text import to_number
+from triagekit.functions.text import to_number, trimmed
 from triagekit.operators.relational import dedup_prefer_non_null, explode_list
 from triagekit.sources.tables import REGISTRY_TEXT_COLUMNS
 
@@ -80,10 +80,10 @@ def code_dictionary(rows: DataFrame) -> DataFrame:
     """Distinct (code, description) pairs from ``(CODE) text`` description lines."""
     texts = rows.select("icd10_descriptions").filter(F.col("icd10_descriptions").isNotNull()).distinct()
     lines = texts.select(F.explode(F.split("icd10_descriptions", r"\r?\n|\r")).alias("line"))
-    pattern = r"^[^(]*\(([^)]*)\)(.*)$"
+    pattern = r"^\s*\(([^)]*)\)(.*)$"
     parsed = lines.filter(F.col("line").rlike(pattern)).select(
-        F.trim(F.regexp_extract("line", pattern, 1)).alias("code"),
-        F.trim(F.regexp_extract("line", pattern, 2)).alias("description"))
+        trimmed(F.regexp_extract("line", pattern, 1)).alias("code"),
+        trimmed(F.regexp_extract("line", pattern, 2)).alias("description"))
     return parsed.distinct()
 
 

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triagekit.functions.text import trimmed
+
 
 def distinct_rows(df: DataFrame, subset=None) -> DataFrame:
     """Remove duplicate rows (nulls compare equal); ``subset`` limits the key."""
@@ -113,7 +115,7 @@ def explode_list(df: DataFrame, keys, list_col: str, out_col: str, sep: str = ",
     """One row per distinct (key, trimmed non-empty piece) of a delimited list."""
     piece = F.explode(F.split(F.col(list_col), sep))
     return (df.select(*keys, piece.alias("_p"))
-              .select(*keys, F.trim(F.col("_p")).alias(out_col))
+              .select(*keys, trimmed(F.col("_p")).alias(out_col))
               .filter(F.col(out_col) != "")
               .distinct())
 
