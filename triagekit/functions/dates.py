@@ -29,13 +29,19 @@ def clock_hour(c: str | Column) -> Column:
     return F.when(digits != "", digits.cast("int"))
 
 
+def hour_of(ts: Column) -> Column:
+    """Hour 0-23 of a timestamp."""
+    return F.hour(ts)
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Whole minutes from ``start`` to ``end``, truncated toward zero."""
     return F.timestamp_diff("MINUTE", start, end).cast("int")
 
 
 def move_to_year(d: Column, year: Column) -> Column:
-    """The same month and day in another year; 29 February becomes the 28th."""
+    """The same month and day in another year; 29 February of a common year is the 28th."""
     m = F.month(d)
-    day = F.when((m == 2) & (F.dayofmonth(d) == 29), F.lit(28)).otherwise(F.dayofmonth(d))
-    return F.try_make_date(year, m, day) if hasattr(F, "try_make_date") else F.make_date(year, m, day)
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    day = F.when((m == 2) & (F.dayofmonth(d) == 29) & ~leap, F.lit(28)).otherwise(F.dayofmonth(d))
+    return F.make_date(year, m, day)
