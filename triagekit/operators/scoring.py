@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit import constants as K
-from triagekit.functions.clinical import cut_closed
+from triagekit.functions.clinical import age_band, age_years, cut_closed
 from triagekit.functions.numeric import safe_div
+from triagekit.operators.features import with_drive_estimate
 from triagekit.operators.ranking import running_sums
 
 CARD_VARIABLES = ("age_band", "gender", "vehicle_accident", "gcs_motor", "gcs_verbal",
@@ -220,3 +221,52 @@ def rule_triage_score(df: DataFrame, key: str = "incident_id") -> DataFrame:
     for v in parts.values():
         total = v if total is None else total + v
     return df.select(key, *[v.alias(k) for k, v in parts.items()], total.alias("rule_score"))
+
+
+def card_total_by_lookup(bins: DataFrame, sheet: DataFrame, base: int = K.CALCULATOR_BASE) -> DataFrame:
+    """Add ``total`` by one broadcast lookup per calculator variable.
+
+    Row-wise and stateless, so it serves a stream as well as a batch; the
+    sheet is a small lookup with one row per (variable, bin).
+    """
+    pts = points_lookup(sheet)
+    out = bins
+    total = F.lit(base)
+    for i, v in enumerate(CARD_VARIABLES):
+        look = pts.filter(F.col("variable") == v).select(F.col("bin").alias(f"_b{i}"),
+                                                         F.col("points").alias(f"_p{i}"))
+        out = out.join(F.broadcast(look), F.col(v) == F.col(f"_b{i}"), "left")
+        total = total + F.coalesce(F.col(f"_p{i}"), F.lit(0))
+    return out.withColumn("total", total.cast("int")).drop(
+        *[f"_b{i}" for i in range(len(CARD_VARIABLES))], *[f"_p{i}" for i in range(len(CARD_VARIABLES))])
+
+
+def score_requests(requests: DataFrame, sheet: DataFrame, zips: DataFrame,
+                   facilities: DataFrame) -> DataFrame:
+    """Score calculator requests: total, probability, ground minutes, need, advice.
+
+    Row-wise apart from the lookups, so the same plan scores a batch or a stream.
+    """
+    r = requests.select(
+        "request_id", age_band(age_years(F.col("age"), F.col("units"))).alias("age_band"),
+        "gender", "vehicle_accident", "gcs_motor", "gcs_verbal", "oximetry", "sbp", "pulse_rate",
+        "injury_zip", "facility")
+    ox, sbp, pulse = (K.CALCULATOR_BREAKS[v] for v in ("oximetry", "sbp", "pulse"))
+    bins = r.select("request_id", "age_band", "gender", "vehicle_accident", "gcs_motor", "gcs_verbal",
+                    cut_closed(F.col("oximetry"), *ox).alias("oximetry"),
+                    cut_closed(F.col("sbp"), *sbp).alias("sbp"),
+                    cut_closed(F.col("pulse_rate"), *pulse).alias("pulse"),
+                    "injury_zip", "facility")
+    scored = with_drive_estimate(card_total_by_lookup(bins, sheet), zips, facilities)
+    prob = probability_from_total(F.col("total"))
+    need, advice = recommendation(prob, F.col("ground_minutes"))
+    return scored.select("request_id", "total", prob.alias("probability"), "ground_minutes",
+                         need.alias("need"), advice.alias("recommendation"))
+
+
+def latest_request(requests: DataFrame) -> DataFrame:
+    """One row per request id: the latest received, ties broken on the row's values."""
+    others = [c for c in requests.columns if c != "request_id"]
+    best = F.max_by(F.struct(*others), F.struct("received_at", *others))
+    return requests.groupBy("request_id").agg(best.alias("_r")).select(
+        "request_id", *[F.col(f"_r.{c}").alias(c) for c in others])
