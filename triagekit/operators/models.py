@@ -64,12 +64,16 @@ def assemble(df: DataFrame, columns, out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol=out, handleInvalid="skip").transform(df)
 
 
-def glm(df: DataFrame, terms, offset: str | None = None, max_iter: int = 100):
-    """Binomial GLM with logit link and intercept, fitted by IRLS in MLlib."""
+def glm(df: DataFrame, terms, offset: str | None = None, max_iter: int = 25):
+    """Binomial GLM with logit link and intercept, fitted by IRLS in MLlib.
+
+    Stops after 25 iterations or when the coefficients move less than 1e-8,
+    the usual stopping rule of a maximum-likelihood GLM fit.
+    """
     x = VectorAssembler(inputCols=list(terms), outputCol="features").transform(df) if terms else \
         df.withColumn("features", F.array().cast("array<double>"))
     g = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="label_num",
-                                    featuresCol="features", maxIter=max_iter, tol=1e-10, regParam=0.0)
+                                    featuresCol="features", maxIter=max_iter, tol=1e-8, regParam=0.0)
     if offset:
         g = g.setOffsetCol(offset)
     return g.fit(x)
@@ -171,7 +175,7 @@ def profile_interval(design: Design, full, z2: float = 3.841459, parallelism: in
 def _glm_no_intercept(df, terms, offset):
     x = VectorAssembler(inputCols=list(terms), outputCol="features").transform(df)
     g = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="label_num",
-                                    featuresCol="features", maxIter=100, tol=1e-10, regParam=0.0,
+                                    featuresCol="features", maxIter=25, tol=1e-8, regParam=0.0,
                                     fitIntercept=False, offsetCol=offset)
     return g.fit(x)
 

@@ -8,6 +8,7 @@ so a class of any size is spread over many tasks.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -148,6 +149,11 @@ def smote(df: DataFrame, label: str, key: str, features, minority: str, k: int =
     return orig.unionByName(synth).unionByName(maj)
 
 
+def _offsets(d: int) -> list[tuple[int, ...]]:
+    """Offsets from a grid cell to itself and every adjacent cell: {-1, 0, 1}^d."""
+    return list(itertools.product((-1, 0, 1), repeat=d))
+
+
 def _grid_neighbours(pending: DataFrame, vectors: DataFrame, d: int, k: int, width: float) -> DataFrame:
     """The ``k`` nearest rows (as vectors, copies counted) of each pending vector.
 

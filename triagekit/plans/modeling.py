@@ -21,6 +21,7 @@ from triagekit.operators.ranking import keyed_rank
 from triagekit.plans.reports import incident_frame
 from triagekit.plans.scores import card_frame
 from triagekit.sources.sinks import write_table
+from triagekit.session import materialize
 from triagekit.sources.tables import rurality
 
 CATEGORICAL = ("age_band", "gender", "vehicle_accident", "gcs_eye", "gcs_verbal", "gcs_motor")
@@ -36,7 +37,7 @@ def training_frame(spark: SparkSession, tables_dir: str, complete: bool = True)
 
 def _design(spark, tables_dir):
     d = M.dummy_design(training_frame(spark, tables_dir), CATEGORICAL, NUMERIC)
-    d.frame = d.frame.cache()
+    d.frame = materialize(d.frame)
     return d
 
 
@@ -123,7 +124,7 @@ def near_zero_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _split_design(spark, tables_dir, seed=SEED):
     d = M.dummy_design(training_frame(spark, tables_dir), CATEGORICAL, NUMERIC)
     split = Sa.stratified_split(d.frame, "rapid", "incident_id", 0.75, seed)
-    x = M.assemble(split, d.columns).cache()
+    x = materialize(M.assemble(split, d.columns))
     return d, x.filter("is_train"), x.filter(~F.col("is_train"))
 
 
@@ -194,7 +195,7 @@ def svm_rbf_triage(spark: SparkSession, tables_dir: str, dims: int = 128) -> Dat
     return _evaluate("svm_rbf", f"rff={dims},gamma={gamma:.4f}", m, te, spark)
 
 
-def boosted_trees(spark: SparkSession, tables_dir: str, trees=(10, 20, 50, 100, 500, 1000),
+def boosted_trees_grid(spark: SparkSession, tables_dir: str, trees=(10, 20, 50, 100, 500, 1000),
                   rates=(0.01, 0.05, 0.1, 0.5), nodes=(3, 5, 10), depths=(1, 5, 10)) -> DataFrame:
     """Gradient-boosted trees over a grid of trees, rate, node size and depth (validation AUC)."""
     d, train, test = _split_design(spark, tables_dir)
@@ -218,10 +219,10 @@ def repeated_cv_tuning(spark: SparkSession, tables_dir: str, folds: int = 3, rep
     """Repeated k-fold cross-validation of forest settings by AUC (mean over all folds)."""
     from concurrent.futures import ThreadPoolExecutor
     d = M.dummy_design(training_frame(spark, tables_dir), CATEGORICAL, NUMERIC)
-    x = M.assemble(d.frame, d.columns).cache()
+    x = materialize(M.assemble(d.frame, d.columns))
     mtry_grid = [m for m in mtry_grid if m <= len(d.columns)]
     jobs = [(m, r, f) for m in mtry_grid for r in range(repeats) for f in range(folds)]
-    framed = {r: _folds(x, folds, r).cache() for r in range(repeats)}
+    framed = {r: _folds(x, folds, r) for r in range(repeats)}
 
     def run(job):
         m, r, f = job
@@ -259,7 +260,7 @@ def recursive_feature_elimination(spark: SparkSession, tables_dir: str, folds: i
                                   num_trees: int = 50) -> DataFrame:
     """Cross-validated removal of the least important predictor, one at a time."""
     d = M.dummy_design(training_frame(spark, tables_dir), CATEGORICAL, NUMERIC)
-    base = _folds(d.frame, folds, 0).cache()
+    base = materialize(_folds(d.frame, folds, 0))
     variables = list(CATEGORICAL) + list(NUMERIC)
     rows, current = [], list(variables)
     while current:
@@ -326,7 +327,8 @@ def regression_tree_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     devs = vital_deviations("sbp", "respiration", "pulse", "oximetry", F.col("age_value"),
                             F.col("age_units"), F.col("age_years"))
     x = f.select("age_years", *NUMERIC, *[v.alias(k) for k, v in devs.items()]).withColumn(
-        "age_years", F.col("age_years").cast("double")).cache()
+        "age_years", F.col("age_years").cast("double"))
+    x = materialize(x)
     rows = []
     for v in NUMERIC:
         rows += M.regression_tree_splits(x, f"{v}_deviation", [v, "age_years"], max_depth=3)
@@ -337,8 +339,7 @@ def regression_tree_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _woe_train(spark, tables_dir):
     f = training_frame(spark, tables_dir, complete=False)
-    s = Sa.stratified_split(f, "rapid", "incident_id", 0.75, SEED)
-    return s.cache()
+    return materialize(Sa.stratified_split(f, "rapid", "incident_id", 0.75, SEED))
 
 
 def woe_binning(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,7 +415,7 @@ def utilization_model(spark: SparkSession, tables_dir: str) -> DataFrame:
              .join(rules.select("incident_id", "rule_score"), "incident_id"))
     d = M.dummy_design(base, ["rural", "day_part"], ["rule_score", *[k for k in devs]], label="helicopter")
     split = Sa.stratified_split(d.frame, "helicopter", "incident_id", 0.75, SEED)
-    x = M.assemble(split, d.columns).cache()
+    x = materialize(M.assemble(split, d.columns))
     train, test = x.filter("is_train"), x.filter(~F.col("is_train"))
     up = Sa.upsample(train, "helicopter", "incident_id", SEED)
     g = M.glm(up, d.columns)
@@ -444,3 +445,41 @@ def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "scene_zip", "rural", "minutes_known", "rapid", "helicopter")
     return write_table(out, "feature_set")
 
+
+
+# Multiple imputation -----------------------------------------------------------
+
+#: Vitals and coma-scale parts completed by chained equations, in visiting order.
+MICE_TARGETS = ("sbp", "respiration", "pulse", "oximetry", "gcs_eye", "gcs_verbal", "gcs_motor")
+#: Complete predictors in every equation (a null is its own level).
+MICE_FACTORS = ("mode", "age_band", "vehicle_accident", "gender", "rapid", "helicopter")
+#: Recorded values treated as errors and cleared before imputation.
+VITAL_OUTLIERS = {"respiration": 120, "pulse": 273}
+
+
+def mice_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per incident: vitals with known outliers cleared, coma-scale parts as
+    their numeric codes, and the complete predictors."""
+    from triagekit.operators.scoring import leading_digit
+    f = incident_frame(spark, tables_dir)
+    vitals = [F.when(F.col(c) != VITAL_OUTLIERS[c], F.col(c)).alias(c) if c in VITAL_OUTLIERS else F.col(c)
+              for c in NUMERIC]
+    gcs = [leading_digit(F.col(c)).cast("double").alias(c) for c in ("gcs_eye", "gcs_verbal", "gcs_motor")]
+    return f.select("incident_id", *vitals, *gcs, *MICE_FACTORS)
+
+
+def impute_vitals_mice(spark: SparkSession, tables_dir: str, m: int = 5, maxit: int = 40,
+                       seed: int = 500) -> DataFrame:
+    """Five completed sets of the vitals and coma-scale parts by chained predictive
+    mean matching (40 sweeps), stacked under the original rows (``imp = 0``)."""
+    from triagekit.operators.mice import chained_impute
+    return chained_impute(mice_frame(spark, tables_dir), "incident_id", MICE_TARGETS, MICE_FACTORS,
+                          m=m, maxit=maxit, seed=seed)
+
+
+def imputation_diagnostics(spark: SparkSession, tables_dir: str, m: int = 5, maxit: int = 40,
+                           seed: int = 500) -> DataFrame:
+    """Remaining nulls and the drift of mean and SD per completed set and variable,
+    with the sets ranked from least to most drift."""
+    from triagekit.operators.mice import imputation_diagnostics as diagnose
+    return diagnose(impute_vitals_mice(spark, tables_dir, m, maxit, seed), MICE_TARGETS)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session setting naming the shared folder where jobs store their tables.
 STORE_CONF = "spark.triagekit.store.dir"
@@ -61,3 +62,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = configured or posixpath.join(store_root(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
+
+    Iterative fits (IRLS, tree levels, imputation sweeps) scan their input
+    many times; reading a written table keeps each scan cheap, keeps the plan
+    flat, and lets a lost executor's partitions be re-read instead of
+    recomputed from the sources.  Unlike ``checkpoint()``, the table read back
+    carries its real size, so size estimates do not compound across steps.
+    """
+    spark = df.sparkSession
+    path = posixpath.join(ensure_checkpoint_dir(spark), "frames", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
