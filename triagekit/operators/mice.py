@@ -157,7 +157,7 @@ def _fill(chains: DataFrame, key: str, target: str, matched: DataFrame) -> DataF
                         ).drop("_new")
 
 
-def chained_impute(df: DataFrame, key: str, targets, factors=(), m: int = 5, maxit: int = 40,
+def chained_impute(df: DataFrame, key: str, targets, factors=(), m: int = 5, maxit: int = 5,
                    seed: int = 500, donors: int = 5, partitions: int | None = None) -> DataFrame:
     """Impute ``targets`` (numeric) by chained predictive mean matching.
 

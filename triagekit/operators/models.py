@@ -16,6 +16,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,8 +71,9 @@ def glm(df: DataFrame, terms, offset: str | None = None, max_iter: int = 25):
     Stops after 25 iterations or when the coefficients move less than 1e-8,
     the usual stopping rule of a maximum-likelihood GLM fit.
     """
+    df = df.drop("features")
     x = VectorAssembler(inputCols=list(terms), outputCol="features").transform(df) if terms else \
-        df.withColumn("features", F.array().cast("array<double>"))
+        df.withColumn("features", array_to_vector(F.array().cast("array<double>")))
     g = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="label_num",
                                     featuresCol="features", maxIter=max_iter, tol=1e-8, regParam=0.0)
     if offset:
@@ -82,8 +84,12 @@ def glm(df: DataFrame, terms, offset: str | None = None, max_iter: int = 25):
 def glm_table(model, terms) -> list[tuple]:
     """(term, estimate, std_error, z, p_value, aic) rows; the intercept comes first."""
     s = model.summary
-    se, z, p = s.coefficientStandardErrors, s.tValues, s.pValues
     est = list(model.coefficients) + [model.intercept]
+    try:
+        se, z, p = s.coefficientStandardErrors, s.tValues, s.pValues
+    except Exception:
+        # a singular information matrix (a level absent from the fitted rows) has no inverse
+        se = z = p = [math.nan] * len(est)
     names = list(terms) + ["(Intercept)"]
     rows = [(n, float(e), float(a), float(b), float(c), float(s.aic)) for n, e, a, b, c in zip(names, est, se, z, p)]
     return rows[-1:] + rows[:-1]

@@ -189,7 +189,8 @@ def svm_rbf_triage(spark: SparkSession, tables_dir: str, dims: int = 128) -> Dat
     z = [((F.col(c) - stats[f"m{i}"]) / (stats[f"s{i}"] or 1.0)).alias(f"_s{i}") for i, c in enumerate(d.columns)]
     zs = [f"_s{i}" for i in range(len(d.columns))]
     gamma = 1.0 / max(len(zs), 1)
-    tr = M.random_fourier(train.select("*", *z), zs, dims, gamma, SEED)
+    # the optimiser scans the training features once per iteration: write them once
+    tr = materialize(M.random_fourier(train.select("*", *z), zs, dims, gamma, SEED))
     te = M.random_fourier(test.select("*", *z), zs, dims, gamma, SEED)
     m = M.linear_svm(tr, cost=1.0, features="rff")
     return _evaluate("svm_rbf", f"rff={dims},gamma={gamma:.4f}", m, te, spark)
@@ -307,15 +308,15 @@ def permutation_importance(spark: SparkSession, tables_dir: str, buckets: int =
             F.avg((F.col("prediction") == F.col("label_num")).cast("double"))).first()[0]
 
     base = acc(test)
-    t = test.withColumn("_b", (F.xxhash64("incident_id") % buckets + buckets) % buckets)
+    t = test.withColumn("_pb", (F.xxhash64("incident_id") % buckets + buckets) % buckets)
     rows = []
     for var in list(CATEGORICAL) + list(NUMERIC):
         cols = [c for tt, c in zip(d.terms, d.columns) if d.owner[tt] == var]
         a = keyed_rank(t.withColumn("_u", keyed_uniform(f"{SEED}:a:{var}", F.col("incident_id"))),
-                       ["_b"], "_u", "incident_id", out="_r")
+                       ["_pb"], "_u", "incident_id", out="_r")
         src = keyed_rank(t.withColumn("_u", keyed_uniform(f"{SEED}:b:{var}", F.col("incident_id"))),
-                         ["_b"], "_u", "incident_id", out="_r").select("_b", "_r", *[F.col(c).alias(f"_p{c}") for c in cols])
-        shuffled = a.drop(*cols).join(src, ["_b", "_r"]).select(
+                         ["_pb"], "_u", "incident_id", out="_r").select("_pb", "_r", *[F.col(c).alias(f"_p{c}") for c in cols])
+        shuffled = a.drop(*cols).join(src, ["_pb", "_r"]).select(
             "*", *[F.col(f"_p{c}").alias(c) for c in cols]).drop(*[f"_p{c}" for c in cols], "_u")
         rows.append((var, float(base), float(acc(shuffled)), float(base - acc(shuffled))))
     return _rows(spark, rows, "variable string, accuracy double, shuffled_accuracy double, loss double")
@@ -468,16 +469,21 @@ def mice_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return f.select("incident_id", *vitals, *gcs, *MICE_FACTORS)
 
 
-def impute_vitals_mice(spark: SparkSession, tables_dir: str, m: int = 5, maxit: int = 40,
+def impute_vitals_mice(spark: SparkSession, tables_dir: str, m: int = 5, maxit: int = 5,
                        seed: int = 500) -> DataFrame:
     """Five completed sets of the vitals and coma-scale parts by chained predictive
-    mean matching (40 sweeps), stacked under the original rows (``imp = 0``)."""
+    mean matching, stacked under the original rows (``imp = 0``).
+
+    ``maxit`` sweeps per chain; each sweep costs one aggregation and one
+    matching pass per variable, so raise it (40 for a long burn-in) when the
+    chains have not settled by the diagnostics.
+    """
     from triagekit.operators.mice import chained_impute
     return chained_impute(mice_frame(spark, tables_dir), "incident_id", MICE_TARGETS, MICE_FACTORS,
                           m=m, maxit=maxit, seed=seed)
 
 
-def imputation_diagnostics(spark: SparkSession, tables_dir: str, m: int = 5, maxit: int = 40,
+def imputation_diagnostics(spark: SparkSession, tables_dir: str, m: int = 5, maxit: int = 5,
                            seed: int = 500) -> DataFrame:
     """Remaining nulls and the drift of mean and SD per completed set and variable,
     with the sets ranked from least to most drift."""
