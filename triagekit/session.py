@@ -17,6 +17,9 @@ def builder(app_name: str = "triagekit", master: str | None = None) -> SparkSess
     Adaptive execution re-plans joins at runtime (broadcast conversion, skew
     splitting, partition coalescing); the session time zone is pinned so that
     wall-clock timestamps without a zone are read the same on every node.
+    Streaming state lives in RocksDB on local disk with changelog checkpoints,
+    so the recommendation stream's one-key-per-request-id state grows on disk,
+    not in executor heap.
     """
     b = (
         SparkSession.builder.appName(app_name)
@@ -25,6 +28,9 @@ def builder(app_name: str = "triagekit", master: str | None = None) -> SparkSess
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if master:
         b = b.master(master)
