@@ -242,18 +242,26 @@ def repeated_cv_tuning(spark: SparkSession, tables_dir: str, folds: int = 3, rep
 
 
 def oob_grid_search(spark: SparkSession, tables_dir: str, nodes=(3, 5, 7), shares=(0.7, 0.8),
-                    num_trees: int = 100) -> DataFrame:
-    """Forest settings (mtry from 4 by 2, node size, sample share) ranked by hold-out error."""
+                    num_trees: int = 100, parallelism: int = 8) -> DataFrame:
+    """Forest settings (mtry from 4 by 2, node size, sample share) ranked by hold-out error.
+
+    The fits are independent, so ``parallelism`` of them run as concurrent
+    Spark jobs on the written design frame.
+    """
+    from concurrent.futures import ThreadPoolExecutor
     d, train, test = _split_design(spark, tables_dir)
     p = len(d.columns)
-    rows = []
-    for mtry in range(4, max(5, int(0.8 * p)) + 1, 2):
-        for n in nodes:
-            for s in shares:
-                m = M.random_forest(train, num_trees=num_trees, mtry=mtry, min_node=n, subsample=s, seed=SEED)
-                pred = m.transform(test)
-                err = pred.agg(F.avg((F.col("prediction") != F.col("label_num")).cast("double"))).first()[0]
-                rows.append((mtry, n, s, float(err)))
+    grid = [(mtry, n, s) for mtry in range(4, max(5, int(0.8 * p)) + 1, 2) for n in nodes for s in shares]
+
+    def fit(setting):
+        mtry, n, s = setting
+        m = M.random_forest(train, num_trees=num_trees, mtry=mtry, min_node=n, subsample=s, seed=SEED)
+        pred = m.transform(test)
+        err = pred.agg(F.avg((F.col("prediction") != F.col("label_num")).cast("double"))).first()[0]
+        return mtry, n, s, float(err)
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        rows = list(pool.map(fit, grid))
     return _rows(spark, rows, "mtry int, node_size int, sample_share double, error double")
 
 
