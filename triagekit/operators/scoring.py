@@ -18,6 +18,7 @@ from triagekit.functions.clinical import age_band, age_years, cut_closed
 from triagekit.functions.numeric import safe_div
 from triagekit.operators.features import with_drive_estimate
 from triagekit.operators.ranking import running_sums
+from triagekit.session import materialize
 
 CARD_VARIABLES = ("age_band", "gender", "vehicle_accident", "gcs_motor", "gcs_verbal",
                   "oximetry", "sbp", "pulse")
@@ -87,6 +88,9 @@ def threshold_table(pairs: DataFrame, score: str = "total", label: str = "rapid"
     counts = p.groupBy(F.col(score).alias("threshold")).agg(
         F.count_if(F.col(label) == positive).alias("pos"),
         F.count_if(F.col(label) != positive).alias("neg"))
+    # one row per distinct score: written once so the range sketch and the
+    # sums read it instead of re-running the pipeline behind ``pairs``
+    counts = materialize(counts)
     cum = running_sums(counts, "threshold", ["pos", "neg"], buckets=buckets)
     totals = counts.agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     return (cum.withColumnRenamed("pos_cum", "tp").withColumnRenamed("neg_cum", "fp")
