@@ -157,6 +157,28 @@ def _fill(chains: DataFrame, key: str, target: str, matched: DataFrame) -> DataF
                         ).drop("_new")
 
 
+def _start(chains: DataFrame, key: str, targets, seed: int, partitions: int) -> DataFrame:
+    """Fill every missing cell with a random observed value of its variable and chain.
+
+    All variables are matched in one pass: each (chain, variable) pair is one
+    matching group of a long frame, and a missing cell takes the observed
+    value nearest a random point in a random order of its group.
+    """
+    n = len(targets)
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("_t"), F.col(t).alias("_v"),
+                                         F.col(f"_miss_{t}").alias("_miss__v"))
+                                for i, t in enumerate(targets)])).alias("_c")
+    long = chains.select("imp", key, cells).select(
+        (F.col("imp") * n + F.col("_c._t")).cast("int").alias("imp"), key, "_c._v", "_c._miss__v")
+    picked = _match(long, key, "_v", keyed_uniform(f"{seed}:start", F.col("imp"), F.col(key)),
+                    1, f"{seed}:start", partitions).select(F.col("imp").alias("_ci"), key, "_new")
+    wide = picked.groupBy(F.floor(F.col("_ci") / n).cast("int").alias("imp"), key).agg(
+        *[F.max(F.when(F.col("_ci") % n == i, F.col("_new"))).alias(f"_s_{t}") for i, t in enumerate(targets)])
+    j = chains.join(wide, ["imp", key], "left")
+    return j.select(*[F.when(F.col(f"_miss_{c}"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c)
+                      if c in targets else F.col(c) for c in chains.columns])
+
+
 def chained_impute(df: DataFrame, key: str, targets, factors=(), m: int = 5, maxit: int = 5,
                    seed: int = 500, donors: int = 5, partitions: int | None = None) -> DataFrame:
     """Impute ``targets`` (numeric) by chained predictive mean matching.
@@ -174,11 +196,7 @@ def chained_impute(df: DataFrame, key: str, targets, factors=(), m: int = 5, max
                      *[F.coalesce(F.col(f).cast("string"), F.lit("(missing)")).alias(f) for f in factors])
     base = base.select("*", *[F.col(t).isNull().alias(f"_miss_{t}") for t in targets])
     chains = materialize(base.crossJoin(spark.range(1, m + 1).select(F.col("id").cast("int").alias("imp"))))
-    # starting values: the observed value nearest a random point in a random order
-    for t in targets:
-        start = _match(chains, key, t, keyed_uniform(f"{seed}:start:{t}", F.col("imp"), F.col(key)),
-                       1, f"{seed}:start:{t}", partitions)
-        chains = materialize(_fill(chains, key, t, start))
+    chains = materialize(_start(chains, key, targets, seed, partitions))
     _, factor_exprs = _design_columns(base, [], factors)
     for sweep in range(1, maxit + 1):
         for ti, t in enumerate(targets):
