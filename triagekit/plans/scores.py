@@ -23,7 +23,9 @@ def card_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
         S.leading_digit(F.col("gcs_eye")).alias("gcs_eye"),
         "oximetry", "sbp", "pulse", "respiration")
     bins = S.card_bins(f, "incident_id")
-    total = S.card_total(bins, read_table(spark, tables_dir, "points_sheet"), "incident_id")
+    # one broadcast lookup per variable: row-wise, no re-shuffle by incident
+    total = S.card_total_by_lookup(bins, read_table(spark, tables_dir, "points_sheet")).select(
+        "incident_id", "total")
     return f.join(total, "incident_id", "inner")
 
 
