@@ -29,6 +29,15 @@ def levels(df: DataFrame, column: str) -> list:
     return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
 
 
+def all_levels(df: DataFrame, columns) -> dict:
+    """Sorted non-null levels of several categorical columns, in one pass."""
+    columns = list(columns)
+    if not columns:
+        return {}
+    r = df.agg(*[F.collect_set(c).alias(c) for c in columns]).first()
+    return {c: sorted(r[c]) for c in columns}
+
+
 class Design:
     """A design matrix: term names (``variable=level`` or the numeric name),
     the safe column holding each term, and the variable each term belongs to."""
@@ -44,7 +53,7 @@ class Design:
 def dummy_design(df: DataFrame, categorical, numeric, label: str = "rapid", positive: str = "Y",
                  level_map: dict | None = None) -> Design:
     """Indicator columns for each non-baseline level (baseline = alphabetically first) plus numerics."""
-    level_map = level_map or {c: levels(df, c) for c in categorical}
+    level_map = level_map or all_levels(df, categorical)
     exprs, terms, owner = [], [], {}
     for c in categorical:
         for lv in level_map[c][1:]:

@@ -36,9 +36,8 @@ def training_frame(spark: SparkSession, tables_dir: str, complete: bool = True)
 
 
 def _design(spark, tables_dir):
-    d = M.dummy_design(training_frame(spark, tables_dir), CATEGORICAL, NUMERIC)
-    d.frame = materialize(d.frame)
-    return d
+    # written once: the level lists and every IRLS iteration read the stored frame
+    return M.dummy_design(materialize(training_frame(spark, tables_dir)), CATEGORICAL, NUMERIC)
 
 
 def _rows(spark, rows, schema):
@@ -122,7 +121,7 @@ def near_zero_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Classifiers ------------------------------------------------------------------
 
 def _split_design(spark, tables_dir, seed=SEED):
-    d = M.dummy_design(training_frame(spark, tables_dir), CATEGORICAL, NUMERIC)
+    d = M.dummy_design(materialize(training_frame(spark, tables_dir)), CATEGORICAL, NUMERIC)
     split = Sa.stratified_split(d.frame, "rapid", "incident_id", 0.75, seed)
     x = materialize(M.assemble(split, d.columns))
     return d, x.filter("is_train"), x.filter(~F.col("is_train"))
