@@ -7,6 +7,7 @@ table read back, which also cuts the lineage for later stages.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,8 +82,12 @@ def normalize_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
         "code_dictionary": N.code_dictionary(merged),
         "respiratory_assistance": N.value_table(merged, "respiratory_assistance"),
     }
-    counts = [write_table(df, name).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("table"), "rows") for name, df in jobs.items()]
+    # the nine writes are independent jobs: submit them together so small
+    # tables do not leave executors idle while they wait their turn
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        stored = dict(zip(jobs, pool.map(lambda item: write_table(item[1], item[0]), jobs.items())))
+    counts = [stored[name].agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table"), "rows") for name in jobs]
     return reduce(DataFrame.unionByName, counts)
 
 
