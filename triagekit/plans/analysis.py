@@ -17,6 +17,7 @@ from triagekit.operators import triage
 from triagekit.operators.scoring import leading_digit, rule_triage_score as rule_points
 from triagekit.plans.reports import incident_frame
 from triagekit.plans.scores import _CARD
+from triagekit.session import materialize
 from triagekit.sources.tables import registry
 
 QUANTILE_GRID = [round(i / 10, 1) for i in range(1, 10)]
@@ -127,7 +128,9 @@ def score_summary_with_margins(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _transport_cells(spark, tables_dir):
-    return triage.transport_outcome_crosstab(incident_frame(spark, tables_dir))
+    # a handful of cells read by several self-joins: written once, so the
+    # incident pipeline behind them runs once
+    return materialize(triage.transport_outcome_crosstab(incident_frame(spark, tables_dir)))
 
 
 def transport_chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
