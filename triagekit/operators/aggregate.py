@@ -59,7 +59,12 @@ def crosstab(df: DataFrame, row: str, column: str, row_levels=None, col_levels=N
 
 
 def exact_quantile(c: str | Column, p: float) -> Column:
-    """Quantile by linear interpolation between order statistics (type 7)."""
+    """Quantile by linear interpolation between order statistics (type 7).
+
+    Spark's exact percentile keeps a count per distinct value and merges the
+    counts map-side, so its memory follows the number of distinct values, not
+    rows: bounded for vitals and scores, which are small integer ranges.
+    """
     return F.percentile(c, F.lit(p))
 
 
