@@ -8,6 +8,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from triagekit.session import materialize
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one stored table; columns are pruned by what the caller selects."""
@@ -51,3 +53,21 @@ def positions(df: DataFrame, group: list[str], order: list[str], size: str | Non
             .withColumn("position", F.col("position") + F.col("_first"))
             .withColumn("before", F.col("before") + F.col("_start"))
             .drop("_part", "_first", "_start"))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    The shuffle files behind it are removed as soon as it is written.
+    """
+    spark = df.sparkSession
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        return materialize(df)
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
