@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triagekit.session import materialize
@@ -71,3 +71,20 @@ def stored(df: DataFrame) -> DataFrame:
             spark.conf.unset(setting)
         else:
             spark.conf.set(setting, before)
+
+
+def held_out(doc_id: str) -> Column:
+    """Whether a document is kept for testing: a fifth of all, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``doc_id, text, label`` of at most ``most`` labelled documents that are not held out.
+
+    Documents are taken in the order of a hash of their id.
+    """
+    chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
+              .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).cast("long").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    # ``most`` bounds the broadcast table
+    return texts(docs).join(F.broadcast(chosen), "doc_id")

@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagekit.llm.codec import ChunkEncoder
-from triagekit.llm.common import positions, read_table, texts, tokenizer_file
-from triagekit.session import materialize
+from triagekit.llm.common import positions, read_table, stored, texts, tokenizer_file
 
 CAPACITY = 2048
 CLOSING_ID = 0
@@ -146,7 +145,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -
     """Place every piece of every document; ids are reduced to their checksum."""
     pieces = cut_documents(docs, vocabulary, capacity).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(materialize(pieces), capacity)
+    return pack_pieces(stored(pieces), capacity)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
