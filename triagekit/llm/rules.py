@@ -121,9 +121,13 @@ def with_words(docs: DataFrame) -> DataFrame:
 
 def passing_documents(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose text passes all rules; null and empty texts fail."""
-    rules = base_rules(F.col("_text"), F.col("_words")) | further_rules(F.col("_text"), F.col("_words"))
+    text, found = F.col("_text"), F.col("_words")
+    rules = base_rules(text, found) | further_rules(text, found)
     order = order_rules(with_words(docs.select("text")), rules)
-    return with_words(docs).where(cascade(rules, order).isNull()).select(*docs.columns)
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    # one expression: a filter on a derived column would split the text anew at every use
+    failed = let(words(text), lambda x: cascade(base_rules(text, x) | further_rules(text, x), order))
+    return docs.where(failed.isNull())
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
