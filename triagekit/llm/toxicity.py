@@ -134,16 +134,17 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Cha
 
 
 def toxic_probabilities(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id``, a probability per category and ``is_toxic`` for every row; null texts count as empty."""
+    """``doc_id``, a probability per category and ``toxic`` for every row; null texts count as empty."""
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 found = chain.predict(np.array([count_terms(t, chain.column) for t in batch["text"].to_pylist()]))
                 yield pa.record_batch([batch["doc_id"], *(pa.array(c) for c in found.T.copy())],
-                                      names=["doc_id", *CATEGORIES])
+                                      names=["doc_id", *columns])
 
-    scored = texts(docs).mapInArrow(judge, "doc_id long, " + ", ".join(f"{c} double" for c in CATEGORIES))
-    return scored.withColumn("is_toxic", F.col("toxic") >= threshold)
+    columns = [f"p_{c}" for c in CATEGORIES]
+    scored = texts(docs).mapInArrow(judge, "doc_id long, " + ", ".join(f"{c} double" for c in columns))
+    return scored.withColumn("toxic", F.col("p_toxic") >= threshold)
 
 
 def without_toxic(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
