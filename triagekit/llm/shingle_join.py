@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagekit.llm.common import read_table, stored, texts
@@ -28,10 +28,13 @@ from triagekit.llm.words import run_hashes, scrambled, word_hashes
 SHINGLE = 5
 PERCENT = 75
 #: Orders whose first tokens gather near-copies, and how many a pair must share.
-FIRSTS, SHARED_FIRSTS = 8, 2
+FIRSTS, SHARED_FIRSTS = 8, 3
 #: Most frequent tokens that all orders put last; any number gives the same links.
 COMMON_TOKENS = 300_000
 
+#: Frequent tokens, sorted, and the rank of each by count.
+Common = tuple[np.ndarray, np.ndarray]
+
 
 def shingles(text: str, size: int = SHINGLE) -> np.ndarray:
     """Sorted distinct shingles of a text as 64-bit hashes; A-Z count as a-z."""
@@ -88,7 +91,7 @@ def profiles(docs: DataFrame) -> DataFrame:
                                      "often array<long>, times array<long>")
 
 
-def common_tokens(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def common_tokens(described: DataFrame) -> Common:
     """The most frequent tokens, sorted, and their rank by count."""
     pairs = described.where("often is not null").select(F.explode(F.arrays_zip("often", "times")).alias("x"))
     top = (pairs.groupBy("x.often").agg(F.sum("x.times").alias("n")).orderBy(F.desc("n"), "often")
@@ -98,12 +101,28 @@ def common_tokens(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return tokens[by_token], (len(tokens) - by_token).astype(np.uint64)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose shingle sets overlap enough."""
+def enough_shared(shared: Column, a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of ``a`` and ``b`` tokens can link when their prefixes share that many.
+
+    All other shared tokens lie behind the prefix of one of the two sets.
+    """
+    needed = F.ceil(percent * (a + b) / (100 + percent))
+    behind = F.ceil(percent * F.greatest(a, b) / 100) - 1
+    return shared >= F.greatest(needed - behind, F.lit(1))
+
+
+def verified(pairs: DataFrame, docs: DataFrame, common: Common, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose shingle sets overlap enough.
+
+    Sets are compared only for pairs that pass the prefix filter of a second order.
+    """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch["doc_id"], pa.array(
-                [shingles(t).tobytes() for t in batch["text"].to_pylist()], pa.binary())], names=["doc_id", "tokens"])
+            found = [shingles(t) for t in batch["text"].to_pylist()]
+            yield pa.record_batch(
+                [batch["doc_id"], pa.array([len(s) for s in found], pa.int64()),
+                 pa.array([prefix(s, 1, *common, percent).view(np.int64) for s in found], pa.list_(pa.int64())),
+                 pa.array([s.tobytes() for s in found], pa.binary())], names=["doc_id", "n", "second", "tokens"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,34 +135,37 @@ def verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             yield pa.record_batch([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    found = stored(docs.join(ids, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, tokens binary"))
-    return (pairs.join(found.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x")), "a")
-            .join(found.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y")), "b")
+    found = stored(docs.join(ids, "doc_id", "left_semi")
+                   .mapInArrow(sets, "doc_id long, n long, second array<long>, tokens binary"))
+    second, tokens = found.select("doc_id", "n", "second"), found.select("doc_id", "tokens")
+    passed = (pairs.join(second.toDF("a", "n_a", "x"), "a").join(second.toDF("b", "n_b", "y"), "b")
+              .where(enough_shared(F.size(F.array_intersect("x", "y")), F.col("n_a"), F.col("n_b"), percent))
+              .select("a", "b"))
+    return (passed.join(tokens.toDF("a", "x"), "a").join(tokens.toDF("b", "y"), "b")
             .select("a", "b", "x", "y").mapInArrow(check, "a long, b long"))
 
 
-def near_copies(single: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def near_copies(single: DataFrame, docs: DataFrame, common: Common, percent: int) -> DataFrame:
     """Links from documents to the smallest one that shares several first tokens."""
     firsts = single.select("doc_id", F.posexplode("firsts").alias("order", "token"))
     centres = (firsts.groupBy("order", "token").agg(F.min("doc_id").alias("b"), F.count("*").alias("n"))
                .where("n > 1").drop("n"))
     pairs = (firsts.join(centres, ["order", "token"]).where("doc_id <> b")
              .groupBy(F.col("doc_id").alias("a"), "b").count().where(F.col("count") >= SHARED_FIRSTS))
-    return stored(verified(stored(pairs.select("a", "b")), docs, percent))
+    return stored(verified(stored(pairs.select("a", "b")), docs, common, percent))
 
 
-def links_between(single: DataFrame, docs: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: int
-                  ) -> DataFrame:
+def links_between(single: DataFrame, docs: DataFrame, common: Common, percent: int) -> DataFrame:
     """All links between documents of different ``family``."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t) for t in batch["text"].to_pylist()]
-            yield pa.record_batch([batch["doc_id"], *[pa.array(
-                [prefix(s, order, *common, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))
-                for order in (0, 1)]], names=["doc_id", "first_order", "second_order"])
+            yield pa.record_batch([batch["doc_id"], pa.array(
+                [prefix(s, 0, *common, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                names=["doc_id", "tokens"])
 
-    found = stored(docs.mapInArrow(prefixes, "doc_id long, first_order array<long>, second_order array<long>"))
-    entries = found.select("doc_id", F.explode("first_order").alias("token"))
+    found = stored(docs.mapInArrow(prefixes, "doc_id long, tokens array<long>"))
+    entries = found.select("doc_id", F.explode("tokens").alias("token"))
     repeated = stored(entries.groupBy("token").count().where("count > 1").select("token"))
     entries = stored(entries.join(repeated, "token").join(single.select("doc_id", "family", "n_shingles"), "doc_id"))
     mixed = (entries.groupBy("token").agg(F.min("family").alias("low"), F.max("family").alias("high"))
@@ -153,11 +175,11 @@ def links_between(single: DataFrame, docs: DataFrame, common: tuple[np.ndarray,
     near = [F.col(f"{x}.n_shingles") * 100 >= F.col(f"{y}.n_shingles") * percent for x, y in ("ab", "ba")]
     pairs = stored(a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.family") < F.col("b.family"))
                           & near[0] & near[1])
-                   .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
-    second = found.select("doc_id", "second_order")
-    pairs = (pairs.join(second.toDF("a", "x"), "a").join(second.toDF("b", "y"), "b")
-             .where(F.arrays_overlap("x", "y")).select("a", "b"))
-    return stored(verified(stored(pairs), docs, percent))
+                   .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+                   .agg(F.count("*").alias("shared"), F.first("a.n_shingles").alias("n_a"),
+                        F.first("b.n_shingles").alias("n_b"))
+                   .where(enough_shared(F.col("shared"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
+    return stored(verified(pairs, docs, common, percent))
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -175,11 +197,12 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     .select(F.col("doc_id").alias("a"), F.col("owner").alias("b")))
     single = stored(sets.join(copies.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_anti")
                     .dropDuplicates(["doc_id", "set_key"]))
-    near = near_copies(single, docs, percent)
+    common = common_tokens(described)
+    near = near_copies(single, docs, common, percent)
     families = components(near).toDF("doc_id", "family")
     single = stored(single.join(families, "doc_id", "left")
                     .select("doc_id", "n_shingles", F.coalesce("family", "doc_id").alias("family")))
-    far = links_between(single, docs, common_tokens(described), percent)
+    far = links_between(single, docs, common, percent)
     groups = components(copies.union(near).union(far)).toDF("doc_id", "component_id")
     return (described.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
