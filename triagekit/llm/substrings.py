@@ -24,6 +24,8 @@ WINDOW = 13
 MINIMISER = 3
 #: Documents per bucket, on average.
 BUCKET_DOCUMENTS = 2000
+#: Packed strings that a task gathers before it sends them on.
+BATCH_STRINGS = 300_000
 
 
 def super_kmers(hashes: np.ndarray, window: int, size: int = MINIMISER
@@ -56,56 +58,77 @@ def string_keys(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.n
     return scrambled((sums[last] - sums[first]) * undone[first])
 
 
-def packed_strings(docs: DataFrame, window: int) -> DataFrame:
-    """``minimiser, key, words, first_doc, last_doc`` of packed strings.
+def packed_strings(docs: DataFrame, window: int, buckets: int) -> DataFrame:
+    """``bucket, strings, doc_ids``: packed strings by the bucket of their minimiser.
 
-    Copies within one batch of documents are joined before they travel.
+    A row holds the strings of up to ``BATCH_STRINGS`` for one bucket, one per
+    line and compressed, with the first and last document of each.  Equal
+    strings within a batch become one before they travel.
     """
+    def batch_rows(keys: list, least: list, ids: list, strings: list[bytes]) -> pa.RecordBatch:
+        from zstandard import ZstdCompressor
+        press = ZstdCompressor(level=1).compress
+        _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        owner = np.concatenate(ids)
+        order = np.argsort(place, kind="stable")
+        start = np.searchsorted(place[order], np.arange(len(first)))
+        owners = np.stack((np.minimum.reduceat(owner[order], start), np.maximum.reduceat(owner[order], start)))
+        bucket = (np.concatenate(least)[first] % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+        groups = np.split(order, cuts)
+        return pa.record_batch(
+            [pa.array([int(bucket[g[0]]) for g in groups], pa.int64()),
+             pa.array([press(b"\n".join([strings[k] for k in first[g].tolist()])) for g in groups], pa.binary()),
+             pa.array([press(owners[:, g].tobytes()) for g in groups], pa.binary())],
+            names=["bucket", "strings", "doc_ids"])
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, least, ids, strings = [], [], [], []
         for batch in batches:
-            found: dict[int, list] = {}
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 words = text.encode().split()
+                if len(words) < window:
+                    continue
                 hashes = word_hashes(words)
-                first, last, least = super_kmers(hashes, window)
-                for key, a, b, m in zip(string_keys(hashes, first, last).tolist(), first.tolist(),
-                                        last.tolist(), least.tolist()):
-                    seen = found.get(key)
-                    if seen is None:
-                        found[key] = [m, b" ".join(words[a:b]), doc, doc]
-                    elif doc < seen[2]:
-                        seen[2] = doc
-                    elif doc > seen[3]:
-                        seen[3] = doc
-            keys = np.fromiter(found, np.uint64, len(found)).view(np.int64)
-            least, words, low, high = zip(*found.values()) if found else ((), (), (), ())
-            yield pa.record_batch(
-                [pa.array(np.array(least, np.uint64).view(np.int64)), pa.array(keys), pa.array(words, pa.binary()),
-                 pa.array(low, pa.int64()), pa.array(high, pa.int64())],
-                names=["minimiser", "key", "words", "first_doc", "last_doc"])
+                first, last, minimiser = super_kmers(hashes, window)
+                line = b" ".join(words)
+                edge = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)))
+                strings += [line[a:b] for a, b in zip(edge[first].tolist(), (edge[last] - 1).tolist())]
+                keys.append(string_keys(hashes, first, last))
+                least.append(minimiser)
+                ids.append(np.full(len(first), doc, np.int64))
+                if len(strings) >= BATCH_STRINGS:
+                    yield batch_rows(keys, least, ids, strings)
+                    keys, least, ids, strings = [], [], [], []
+        if strings:
+            yield batch_rows(keys, least, ids, strings)
 
-    return docs.mapInArrow(
-        pack, "minimiser long, key long, words binary, first_doc long, last_doc long")
+    return docs.mapInArrow(pack, "bucket long, strings binary, doc_ids binary")
 
 
-def first_documents(strings: DataFrame, buckets: int, window: int) -> DataFrame:
+def first_documents(strings: DataFrame, window: int) -> DataFrame:
     """``key, firsts`` of strings holding a window that several documents share.
 
     ``firsts`` are the smallest ``doc_id`` of each of the string's windows.
     """
     def count(group: pa.Table) -> pa.Table:
-        words = group["words"].to_pylist()
-        parts = b" ".join(words).split(b" ")
-        sizes = np.fromiter((w.count(b" ") + 1 for w in words), np.int64, len(words))
-        hashes = run_hashes(word_hashes(parts), window)
+        from zstandard import ZstdDecompressor
+        open_ = ZstdDecompressor().decompress
+        words = b"\n".join(map(open_, group["strings"].to_pylist()))
+        sizes = np.fromiter((w.count(b" ") + 1 for w in words.split(b"\n")), np.int64)
+        owners = np.concatenate([np.frombuffer(open_(x), np.int64).reshape(2, -1)
+                                 for x in group["doc_ids"].to_pylist()], 1)
+        own = word_hashes(words.split())
+        hashes = run_hashes(own, window)
         ends = np.cumsum(sizes)
-        inside = np.ones(len(parts), bool)  # windows that do not run into the next string
+        inside = np.ones(len(own), bool)  # windows that do not run into the next string
         for k in range(1, window):
             inside[ends - k] = False
         hashes = hashes[inside[:len(hashes)]]
         amount = sizes - window + 1
-        low = np.repeat(group["first_doc"].to_numpy(), amount)
-        high = np.repeat(group["last_doc"].to_numpy(), amount)
+        low = np.repeat(owners[0], amount)
+        high = np.repeat(owners[1], amount)
         order = np.argsort(hashes)
         ranked = hashes[order]
         start = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
@@ -117,14 +140,13 @@ def first_documents(strings: DataFrame, buckets: int, window: int) -> DataFrame:
         shared[order] = np.repeat(least != most, size)
         stops = np.cumsum(amount)
         useful = np.flatnonzero(np.logical_or.reduceat(shared, stops - amount))
-        keys = group["key"].to_numpy()[useful]
+        keys = string_keys(own, (ends - sizes)[useful], ends[useful]).view(np.int64)
         _, once = np.unique(keys, return_index=True)
         return pa.table([pa.array(keys[once]), pa.array(
             [firsts[stops[k] - amount[k]:stops[k]].tobytes() for k in useful[once]], pa.binary())],
             names=["key", "firsts"])
 
-    return (strings.groupBy(F.pmod(F.xxhash64("minimiser"), F.lit(buckets)).alias("bucket"))
-            .applyInArrow(count, "key long, firsts binary"))
+    return strings.groupBy("bucket").applyInArrow(count, "key long, firsts binary")
 
 
 def repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -134,7 +156,7 @@ def repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``start`` and ``length``, which may overlap.
     """
     buckets = docs.count() // BUCKET_DOCUMENTS + 1
-    firsts = stored(first_documents(packed_strings(docs, window), buckets, window))
+    firsts = stored(first_documents(packed_strings(docs, window, buckets), window))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
