@@ -7,8 +7,8 @@ verified.  Every order puts tokens that many documents hold last, so prefixes
 consist of rare tokens wherever a document has any.
 
 Large groups of copies would still meet in all their tokens.  Equal sets are
-therefore joined into one document first, and near-copies are linked to one
-document that shares their first token under several orders.  The full join
+therefore joined into one document first, and near-copies are linked to up
+to three documents that share their first token under several orders.  The full join
 then looks only for links between the groups formed that way.
 """
 
@@ -146,12 +146,14 @@ def verified(pairs: DataFrame, docs: DataFrame, common: Common, percent: int) ->
 
 
 def near_copies(single: DataFrame, docs: DataFrame, common: Common, percent: int) -> DataFrame:
-    """Links from documents to the smallest one that shares several first tokens."""
+    """Links from documents to up to three others that share several first tokens."""
     firsts = single.select("doc_id", F.posexplode("firsts").alias("order", "token"))
-    centres = (firsts.groupBy("order", "token").agg(F.min("doc_id").alias("b"), F.count("*").alias("n"))
-               .where("n > 1").drop("n"))
-    pairs = (firsts.join(centres, ["order", "token"]).where("doc_id <> b")
-             .groupBy(F.col("doc_id").alias("a"), "b").count().where(F.col("count") >= SHARED_FIRSTS))
+    ends = (firsts.groupBy("order", "token")
+            .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                 F.min_by("doc_id", F.xxhash64("doc_id")).alias("any")).where("low < high"))
+    pairs = (firsts.join(ends, ["order", "token"]).select("doc_id", F.explode(F.array_distinct(F.array("low", "high", "any"))).alias("b"))
+             .where("doc_id <> b").groupBy(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b"))
+             .count().where(F.col("count") >= SHARED_FIRSTS))
     return stored(verified(stored(pairs.select("a", "b")), docs, common, percent))
 
 
