@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 from triagekit.llm import packing, resharding
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def best_fit_one_by_one(lengths, capacity):
@@ -48,7 +49,7 @@ def test_documents_fill_sequences_without_gaps(spark):
     rows = [(i, " ".join(r.choice(["one", "two", "  three", "\n"]) for _ in range(r.randint(0, 60)))) for i in range(80)]
     rows += [(100, None), (101, ""), (102, "twin"), (102, "twin")]
     docs = spark.createDataFrame([(*x, 5) for x in rows], "doc_id long, text string, length int")
-    got = packing.pack_documents(docs, BYTES, capacity=32).collect()
+    got = packing.pack_documents(docs, RANKS, capacity=32).collect()
     tokens, seqs = Counter(), defaultdict(list)
     for g in got:
         tokens[g.doc_id] += g.length
@@ -61,7 +62,7 @@ def test_documents_fill_sequences_without_gaps(spark):
         places.sort()
         assert all(a + n == b for (a, n), (b, _) in zip(places, places[1:])) and places[0][0] == 0
         assert sum(places[-1]) <= 32
-    assert packing.pack_documents(docs.limit(0), BYTES).count() == 0
+    assert packing.pack_documents(docs.limit(0), RANKS).count() == 0
 
 
 def test_flow_moves_only_the_surplus():

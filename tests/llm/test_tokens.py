@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from triagekit.llm import bpe, prefix_counts
-from triagekit.llm.codec import ChunkEncoder
+from triagekit.llm.codec import ChunkEncoder, rank_encoder
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -29,6 +29,12 @@ def test_chunked_ids_equal_the_library(path, spaces):
         assert np.frombuffer(e.ids(text), "<u4").tolist() == t.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_rank_encoder_equals_the_library():
+    t, encode = Tokenizer.from_file(BYTES), rank_encoder(BYTES.replace(".json", ".tiktoken"))
+    for text in ODD + [made_up(i, 200) for i in range(300)]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == t.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_joined_leaves_equal_whole_encoding():
     t = Tokenizer.from_file(WORDS)
     encode = lambda x: t.encode(x, add_special_tokens=False).ids

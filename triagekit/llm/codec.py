@@ -8,8 +8,10 @@ chunk seen before needs no second encoding.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
+from collections.abc import Callable
 
 #: Distinct chunks remembered per task; beyond it the memory starts afresh.
 MEMORY_CHUNKS = 400_000
@@ -51,7 +53,7 @@ class ChunkEncoder(dict):
             parts = SPACED_CHUNK.findall(data)
         if len(self) > MEMORY_CHUNKS:
             self.clear()
-        new = list(set(parts).difference(self))
+        new = [p for p in set(parts) if p not in self]
         if new:
             found = self.tokenizer.encode_batch_fast([p.decode() for p in new],
                                                      add_special_tokens=False)
@@ -63,3 +65,22 @@ class ChunkEncoder(dict):
     def ids(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.__getitem__, self.chunks(text)))
+
+
+#: How the byte-level vocabulary splits a text before merging.
+RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CLOSING_TOKEN = "<|endoftext|>"
+
+
+def rank_encoder(path: str) -> Callable[[str], bytes]:
+    """Ids of whole texts for a byte-level vocabulary stored as ranks (``.tiktoken``).
+
+    Gives the ids of the same vocabulary's ``.json`` file several times faster.
+    The closing token's name inside a text becomes that token.
+    """
+    import tiktoken
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    encode = tiktoken.Encoding("ranks", pat_str=RANK_PATTERN, mergeable_ranks=ranks,
+                               special_tokens={CLOSING_TOKEN: len(ranks)}).encode_to_numpy
+    return lambda text: encode(text, allowed_special="all").astype("<u4").tobytes()

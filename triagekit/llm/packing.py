@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.llm.codec import ChunkEncoder
+from triagekit.llm.codec import rank_encoder
 from triagekit.llm.common import positions, read_table, stored, texts, tokenizer_file
 
 CAPACITY = 2048
@@ -110,11 +110,11 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
     closing = closing_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(vocabulary, keep_spaces=True)
+        encode = rank_encoder(vocabulary)
         for batch in batches:
             out = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = encoder.ids(text) + closing
+                ids = encode(text) + closing
                 n = len(ids) // 4
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 out += [(doc, k, a, b - a, ids[4 * a:4 * b])
@@ -151,4 +151,4 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"),
-                          tokenizer_file("byte_bpe_50k.json"))
+                          tokenizer_file("byte_bpe_50k.tiktoken"))
