@@ -27,7 +27,8 @@ def _norm(v, digits=6):
             return (0, "")
         return (2, f"{v:.{digits}g}")
     if isinstance(v, int):
-        return (2, f"{float(v):.{digits}g}")
+        # exact; a whole number below 10 ** digits reads as the same float would
+        return (2, f"{v:.{digits}g}" if abs(v) < 10 ** digits else str(v))
     return (3, str(v))
 
 

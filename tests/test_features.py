@@ -69,3 +69,16 @@ def test_same_zip_drive_is_one_point_three_miles_three_minutes(spark):
     r = spark.range(1).select(drive_miles(F.lit(0.0)).alias("d")).select(
         "d", ground_minutes(F.col("d")).alias("m")).first()
     assert r.d == 1.3 and r.m == 3
+
+
+def test_coma_scale_zero_policy_applies_its_steps_in_order(spark):
+    from triagekit.operators.features import gcs_zero_policy
+    # made up for the test: eye, verbal, motor, total and what they become
+    cases = [((3, 4, 5, 0), (3, 4, 5, 12)), ((None, None, None, None), (0, 0, 0, 15)),
+             ((None, 5, 6, 15), (4, 5, 6, 15)), ((None, None, 1, 3), (1, 1, 1, 3)),
+             ((2, None, 4, None), (2, 0, 4, 6)), ((4, 5, 6, 9), (4, 5, 6, 15))]
+    rows = spark.createDataFrame([(i, "", "", "", "", *c) for i, (c, _) in enumerate(cases)],
+                                 "incident_id long, gcs_eye_text string, gcs_verbal_text string, "
+                                 "gcs_motor_text string, gcs_total string, eye int, verbal int, motor int, total int")
+    got = {r.incident_id: (r.eye, r.verbal, r.motor, r.total) for r in gcs_zero_policy(rows).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases)}

@@ -16,7 +16,7 @@ def age_years(age: Column, units: Column) -> Column:
         F.when(units.isNull() | (units == "Years"), F.floor(age))
         .when(units == "Months", F.floor(age / 12))
         .when(units == "Days", F.floor(age / 365))
-        .cast("int")
+        .try_cast("int")
     )
 
 

@@ -69,7 +69,7 @@ def parsed_dates(rows: DataFrame) -> DataFrame:
                     parse_date("ed_discharge_date").alias("ed"),
                     parse_date("discharge_date").alias("dis"),
                     parse_date("discharge_order_date").alias("ord"),
-                    to_number("icu_days").cast("int").alias("icu"))
+                    to_number("icu_days").try_cast("int").alias("icu"))
 
 
 def _late_rules(adm, ed, icu):

@@ -66,8 +66,9 @@ def gcs_zero_policy(components: DataFrame) -> DataFrame:
                             "gcs_total", *[v.alias(k) for k, v in filled.items()], "total")
     parts = F.col("eye") + F.col("verbal") + F.col("motor")
     positive = (F.col("eye") > 0) & (F.col("verbal") > 0) & (F.col("motor") > 0)
-    fixed = (F.when(total.isNull(), parts).when(total == 0, 15)
-             .when(positive & (total != parts), parts).otherwise(total))
+    known = F.coalesce(total, parts)
+    raised = F.when(known == 0, 15).otherwise(known)
+    fixed = F.when(positive & (raised != parts), parts).otherwise(raised)
     return out.withColumn("total", fixed.cast("int"))
 
 

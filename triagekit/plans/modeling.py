@@ -111,8 +111,8 @@ def rose_resample(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Dat
 
 
 def near_zero_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictors to drop for near-zero variance in the training frame."""
-    f = training_frame(spark, tables_dir)
+    """Predictors to drop for near-zero variance, over all incidents."""
+    f = training_frame(spark, tables_dir, complete=False)
     long = f.select(*[F.col(c).cast("string").alias(c) for c in (*CATEGORICAL, *NUMERIC)]).unpivot(
         [], [*CATEGORICAL, *NUMERIC], "variable", "value")
     return Sa.near_zero_variance(long)
