@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from triagekit.operators import scoring as S
 from triagekit.plans import recommend as P
+from triagekit.sources.tables import facility_points, zip_points
 from triagekit.streaming import recommendation as stream
 
 from oracle import rows_equal
@@ -46,6 +47,24 @@ def test_stream_over_several_files_answers_each_request_once(spark, small_dir):
     assert {r[0] for r in got.select("request_id").collect()} == ids
 
 
+def test_first_arriving_row_answers_in_a_folder_table(spark, small_dir):
+    src, out = tempfile.mkdtemp(prefix="requests-"), tempfile.mkdtemp(prefix="answers-")
+    one = spark.read.parquet(os.path.join(small_dir, "score_requests.parquet")).limit(1).collect()[0].asDict()
+    # made up for the test: three differing rows of each id, the first of them aged 30
+    rows = [one | {"request_id": i, "units": "Years", "age": age} for age in (30.0, 70.0, 0.0) for i in range(20)]
+    schema = spark.read.parquet(os.path.join(small_dir, "score_requests.parquet")).schema
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, "score_requests.parquet"))
+    for name in ("points_sheet", "zip_centroids", "facility_sites"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), os.path.join(src, f"{name}.parquet"))
+    for _ in range(2):
+        stream.start(spark, src, os.path.join(out, "o"), os.path.join(out, "c")).awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "o")).collect()
+    firsts = spark.createDataFrame(rows[:20], schema)
+    expected = S.score_requests(firsts, spark.read.parquet(os.path.join(src, "points_sheet.parquet")),
+                                zip_points(spark, src), facility_points(spark, src)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected)) and len(got) == 20
+
+
 def test_probability_maps_500_to_one_sixteenth(spark):
     r = spark.range(1).select(S.probability_from_total(F.lit(500)).alias("p")).first()
     assert abs(r.p - 1 / 16) < 1e-12

@@ -1,6 +1,8 @@
 import math
 
 from triagekit.operators import stats
+from triagekit.operators.models import profile_bound
+from triagekit.operators.normalize import PATIENT_COLUMNS, patient_table
 
 
 def test_constant_groups_give_results_instead_of_errors(spark):
@@ -20,3 +22,21 @@ def test_numbers_beyond_six_digits_are_compared_exactly():
     from oracle import _norm
     assert _norm(100000000001) != _norm(100000041998)
     assert _norm(5) == _norm(5.0)
+
+
+def test_profile_bound_finds_the_crossing_or_infinity():
+    assert abs(profile_bound(lambda b: (b - 2) ** 2, 2.0, 1.5, 1.92) - (2 + 1.92 ** 0.5)) < 1e-3
+    assert abs(profile_bound(lambda b: (b - 2) ** 2, 2.0, -0.5, 1.92) - (2 - 1.92 ** 0.5)) < 1e-3
+    assert abs(profile_bound(lambda b: math.exp(-b), 20.0, -1e5, 1.92) + math.log(1.92)) < 1e-3
+    assert profile_bound(lambda b: math.exp(-20) - math.exp(-b), 20.0, 1e5, 1.92) == math.inf
+
+
+def test_patient_record_is_one_whole_row(spark):
+    other = {c: None for c in PATIENT_COLUMNS}
+    rows = [other | {"incident_id": 1, "age": "3", "age_units": "Years", "agency": "B"},
+            other | {"incident_id": 1, "age": "40", "age_units": "Months"},
+            other | {"incident_id": 2}]
+    schema = ", ".join(f"{c} {'long' if c == 'incident_id' else 'string'}" for c in PATIENT_COLUMNS)
+    got = {r.incident_id: r for r in patient_table(spark.createDataFrame(rows, schema)).collect()}
+    assert (got[1].age, got[1].age_units, got[1].agency) == ("3", "Years", "B")
+    assert len(got) == 2 and got[2].age is None

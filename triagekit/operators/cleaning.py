@@ -161,6 +161,8 @@ def scene_responses(dispatch: DataFrame, scene_service: str = K.SCENE_SERVICE) -
                  parse_datetime("arrived_at").alias("arrived_at"),
                  parse_datetime("left_scene_at").alias("left_scene_at"),
                  parse_datetime("destination_at").alias("destination_at"))
-    return t.select("*", minutes_between(F.col("notified_at"), F.col("arrived_at")).alias("minutes_to_scene"),
-                    minutes_between(F.col("left_scene_at"), F.col("destination_at")).alias("minutes_to_facility"),
-                    hour_of(F.col("notified_at")).alias("dispatch_hour"))
+    timed = t.select("*", minutes_between(F.col("notified_at"), F.col("arrived_at")).alias("minutes_to_scene"),
+                     minutes_between(F.col("left_scene_at"), F.col("destination_at")).alias("minutes_to_facility"),
+                     hour_of(F.col("notified_at")).alias("dispatch_hour"))
+    times = ("notified_at", "arrived_at", "left_scene_at", "destination_at")
+    return timed.withColumns({c: F.col(c).cast("timestamp") for c in times})

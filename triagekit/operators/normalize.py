@@ -120,11 +120,14 @@ def value_table(rows: DataFrame, column: str) -> DataFrame:
 def patient_table(rows: DataFrame) -> DataFrame:
     """One patient record per incident, resolving conflicting rows.
 
-    Each field takes the smallest non-null value among the incident's rows,
-    so every incident has exactly one record regardless of row order.
+    The record is one whole row of the incident, so its values stood together
+    in the source: the row with the most known fields, and among equals the
+    greatest in the order of the columns.
     """
     fields = [c for c in PATIENT_COLUMNS if c != "incident_id"]
-    return rows.groupBy("incident_id").agg(*[F.min(c).alias(c) for c in fields])
+    known = sum((F.col(c).isNotNull().cast("int") for c in fields), F.lit(0))
+    best = F.max(F.struct(known.alias("known"), *fields)).alias("best")
+    return rows.groupBy("incident_id").agg(best).select("incident_id", *[f"best.{c}" for c in fields])
 
 
 def duplicate_incident_keys(rows: DataFrame) -> DataFrame:

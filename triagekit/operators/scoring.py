@@ -30,15 +30,15 @@ def leading_digit(c) -> F.Column:
     return F.when(d != "", d)
 
 
-def card_bins(df: DataFrame, key: str, pulse_col: str = "pulse") -> DataFrame:
-    """The eight calculator variables of each case as bin labels.
+def card_bins(df: DataFrame, *keys: str, pulse_col: str = "pulse") -> DataFrame:
+    """The eight calculator variables of each case as bin labels, after its ``keys``.
 
     Expects ``age_band``, ``gender``, ``vehicle_accident``, ``gcs_motor`` and
     ``gcs_verbal`` as text and ``oximetry``, ``sbp`` and ``pulse_col`` as numbers.
     """
     ox, sbp, pulse = (K.CALCULATOR_BREAKS[v] for v in ("oximetry", "sbp", "pulse"))
     return df.select(
-        key, "age_band", "gender", "vehicle_accident",
+        *keys, "age_band", "gender", "vehicle_accident",
         F.col("gcs_motor").cast("string").alias("gcs_motor"),
         F.col("gcs_verbal").cast("string").alias("gcs_verbal"),
         cut_closed(F.col("oximetry"), *ox).alias("oximetry"),
@@ -207,7 +207,7 @@ def information_value(long: DataFrame, label: str = "rapid", positive: str = "Y"
             .withColumn("strength", iv_strength(F.col("iv"))))
 
 
-def rule_triage_score(df: DataFrame, key: str = "incident_id") -> DataFrame:
+def rule_triage_score(df: DataFrame, *keys: str) -> DataFrame:
     """Fixed 0-6 score: one point each for coma-scale motor 2 or 4, eye 2-4,
     SBP deviation above 30, respiration deviation above 1, pulse deviation
     above 2, and oximetry deviation strictly between -5 and -1."""
@@ -224,7 +224,7 @@ def rule_triage_score(df: DataFrame, key: str = "incident_id") -> DataFrame:
     total = None
     for v in parts.values():
         total = v if total is None else total + v
-    return df.select(key, *[v.alias(k) for k, v in parts.items()], total.alias("rule_score"))
+    return df.select(*(keys or ("incident_id",)), *[v.alias(k) for k, v in parts.items()], total.alias("rule_score"))
 
 
 def card_total_by_lookup(bins: DataFrame, sheet: DataFrame, base: int = K.CALCULATOR_BASE) -> DataFrame:

@@ -116,7 +116,7 @@ def rule_triage_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_summary_with_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule score distribution by rapid label and transport mode, plus an all-modes margin."""
     f = _rule_frame(spark, tables_dir)
-    s = rule_points(f).join(f.select("incident_id", "rapid", "mode"), "incident_id")
+    s = rule_points(f, "incident_id", "rapid", "mode")
     g = s.rollup("rapid", "mode").agg(
         F.count(F.lit(1)).alias("n"), F.avg("rule_score").alias("mean"),
         F.min("rule_score").cast("double").alias("min"),

@@ -68,7 +68,8 @@ def glm_profile_confint(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Resampling -----------------------------------------------------------------
 
 def _labelled(spark, tables_dir):
-    return incident_frame(spark, tables_dir).select("incident_id", "rapid", *NUMERIC)
+    # written once: ranking and counting the classes each read it again
+    return materialize(incident_frame(spark, tables_dir).select("incident_id", "rapid", *NUMERIC))
 
 
 def stratified_split(spark: SparkSession, tables_dir: str, p: float = 0.75, seed: int = SEED) -> DataFrame:
@@ -78,8 +79,8 @@ def stratified_split(spark: SparkSession, tables_dir: str, p: float = 0.75, seed
 
 
 def _train(spark, tables_dir, seed=SEED):
-    s = stratified_split(spark, tables_dir, seed=seed).filter("is_train").select("incident_id")
-    return _labelled(spark, tables_dir).join(s, "incident_id", "left_semi")
+    split = Sa.stratified_split(_labelled(spark, tables_dir), "rapid", "incident_id", 0.75, seed)
+    return materialize(split.filter("is_train").drop("is_train"))
 
 
 def upsample_minority(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
@@ -379,13 +380,16 @@ def score_probability_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The 2 x 2 information matrix is one aggregation of the fitted weights.
     """
-    f = card_frame(spark, tables_dir).select("total", "rapid").withColumn(
-        "label_num", F.when(F.col("rapid") == "Y", 1.0).otherwise(0.0)).withColumn("x", F.col("total").cast("double"))
-    m = M.glm(f, ["x"])
+    # one weighted row per total and label holds all that the fit needs
+    f = materialize(card_frame(spark, tables_dir).groupBy("total", "rapid").agg(
+        F.count("*").cast("double").alias("n")).select(
+        "total", "n", F.col("total").cast("double").alias("x"),
+        F.when(F.col("rapid") == "Y", 1.0).otherwise(0.0).alias("label_num")))
+    m = M.glm(f, ["x"], weight="n")
     b0, b1 = float(m.intercept), float(m.coefficients[0])
     eta = F.lit(b0) + F.lit(b1) * F.col("x")
     p = 1 / (1 + F.exp(-eta))
-    w = p * (1 - p)
+    w = F.col("n") * p * (1 - p)
     a = f.agg(F.sum(w).alias("s0"), F.sum(w * F.col("x")).alias("s1"), F.sum(w * F.col("x") ** 2).alias("s2"),
               F.min("total").alias("lo"), F.max("total").alias("hi"))
     det = F.col("s0") * F.col("s2") - F.col("s1") ** 2
@@ -439,9 +443,23 @@ def utilization_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the model feature table: one row per incident with age, time, vehicle,
-    vitals with range flags and deviations, coma scale, distance, rurality and labels."""
+    vitals with range flags and deviations, coma scale, distances, stay, rurality and labels.
+
+    Facility distances are those of the incident's shortest drive, station
+    distances those of its nearest station; the stay is its longest and the
+    hour its earliest.
+    """
     from triagekit.functions.clinical import vital_flags
+    from triagekit.plans import features
+    drives = features.drive_estimate(spark, tables_dir).where("ground_minutes is not null").groupBy("incident_id").agg(
+        F.min(F.struct("ground_minutes", "drive_miles", "miles", "facility")).alias("drive"))
+    stations = features.nearest_station(spark, tables_dir).where("miles is not null").groupBy("incident_id").agg(
+        F.min(F.struct("miles", "station_zip")).alias("station"))
+    stays = features.outcome_labels(spark, tables_dir).groupBy("incident_id").agg(F.max("stay_days").alias("stay_days"))
+    hours = features.time_of_day(spark, tables_dir).groupBy("incident_id").agg(F.min("hour").alias("hour"))
     f = incident_frame(spark, tables_dir)
+    for part in (drives, stations, stays, hours):
+        f = f.join(part, "incident_id", "left")
     args = ("sbp", "respiration", "pulse", "oximetry", F.col("age_value"), F.col("age_units"), F.col("age_years"))
     r = rurality(spark, tables_dir)
     out = f.join(r, f.scene_zip == r.zip, "left").select(
@@ -450,7 +468,11 @@ def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "gcs_eye", "gcs_verbal", "gcs_motor",
         *[v.alias(k) for k, v in vital_flags(*args).items()],
         *[v.alias(k) for k, v in vital_deviations(*args).items()],
-        "scene_zip", "rural", "minutes_known", "rapid", "helicopter")
+        "scene_zip", "rural", "hour", "stay_days", F.col("drive.facility").alias("facility"),
+        F.col("drive.miles").alias("facility_miles"), F.col("drive.drive_miles").alias("facility_drive_miles"),
+        F.col("drive.ground_minutes").alias("ground_minutes"),
+        F.col("station.station_zip").alias("station_zip"), F.col("station.miles").alias("station_miles"),
+        "minutes_known", "rapid", "helicopter")
     return write_table(out, "feature_set")
 
 

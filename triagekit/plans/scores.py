@@ -22,11 +22,10 @@ def card_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
         S.leading_digit(F.col("gcs_verbal")).alias("gcs_verbal"),
         S.leading_digit(F.col("gcs_eye")).alias("gcs_eye"),
         "oximetry", "sbp", "pulse", "respiration")
-    bins = S.card_bins(f, "incident_id")
-    # one broadcast lookup per variable: row-wise, no re-shuffle by incident
-    total = S.card_total_by_lookup(bins, read_table(spark, tables_dir, "points_sheet")).select(
-        "incident_id", "total")
-    return f.join(total, "incident_id", "inner")
+    # the inputs travel beside their bins, so the total needs no join back by incident
+    bins = S.card_bins(f.withColumn("inputs", F.struct(*f.columns)), "inputs")
+    total = S.card_total_by_lookup(bins, read_table(spark, tables_dir, "points_sheet"))
+    return total.select("inputs.*", "total")
 
 
 def registry_card_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +83,7 @@ def score_band_outcomes(spark: SparkSession, tables_dir: str, bands: int = 25) -
 def woe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, event rate, weight of evidence and information value per calculator bin."""
     f = card_frame(spark, tables_dir)
-    bins = S.card_bins(f, "incident_id").join(f.select("incident_id", "rapid"), "incident_id")
+    bins = S.card_bins(f, "incident_id", "rapid")
     long = bins.unpivot(["incident_id", "rapid"], list(S.CARD_VARIABLES), "variable", "bin")
     return S.woe_by_bin(long)
 
