@@ -86,7 +86,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, budget: int = TOKEN_LIMIT) ->
                 table = PrefixTable(encoder, text)
                 found.append((len(text.encode()), table.total, table.words_within(budget),
                               table.bytes_within(budget)))
-            columns = zip(*found) if found else ([], [], [], [])
+            columns = zip(*found) if found else [()] * 5
             yield pa.record_batch([batch["doc_id"], *[pa.array(c, pa.int64()) for c in columns]],
                                   schema=schema)
 
