@@ -41,7 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a sequence of 2,048 tokens."""
+    """Token ids of every piece of every document, with its place in a sequence of 2,048 tokens."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 

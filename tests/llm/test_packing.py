@@ -65,6 +65,17 @@ def test_documents_fill_sequences_without_gaps(spark):
     assert packing.pack_documents(docs.limit(0), RANKS).count() == 0
 
 
+def test_sequences_hold_the_tokens_of_their_documents(spark):
+    t = Tokenizer.from_file(BYTES)
+    rows = [(i, "one two  three\n" * i) for i in range(20)]
+    got = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), RANKS, capacity=32).collect()
+    ids = defaultdict(list)
+    for g in sorted(got, key=lambda g: (g.doc_id, g.piece)):
+        assert len(g.ids) == 4 * g.length
+        ids[g.doc_id] += [int.from_bytes(g.ids[k:k + 4], "little") for k in range(0, len(g.ids), 4)]
+    assert ids == {i: t.encode(x, add_special_tokens=False).ids + [packing.CLOSING_ID] for i, x in rows}
+
+
 def test_flow_moves_only_the_surplus():
     r = random.Random(3)
     for _ in range(50):

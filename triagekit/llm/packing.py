@@ -142,13 +142,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
-    """Place every piece of every document; ids are reduced to their checksum."""
-    pieces = cut_documents(docs, vocabulary, capacity).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(stored(pieces), capacity)
+    """Place every piece of every document, with its token ids."""
+    return pack_pieces(stored(cut_documents(docs, vocabulary, capacity)), capacity)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"),
-                          tokenizer_file("byte_bpe_50k.tiktoken"))
+    """All documents packed into sequences of 2,048 tokens; ids are shown as their checksum."""
+    packed = pack_documents(read_table(spark, tables_dir, "documents"),
+                            tokenizer_file("byte_bpe_50k.tiktoken"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")
