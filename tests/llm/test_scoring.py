@@ -33,6 +33,16 @@ def test_rule_measures_and_verdicts(spark):
     assert rules.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_length_alone_fails_no_text(spark):
+    r = random.Random(4)
+    known = [a + str(i) for i in range(300) for a in WORDS]
+    book = " ".join(r.choice(known) for _ in range(200_000))
+    narrow = " ".join(r.choice(known[:100]) for _ in range(5000))
+    docs = spark.createDataFrame([(1, book), (2, narrow)], "doc_id long, text string")
+    assert {g.doc_id: g.failed_rule for g in rules.quality_verdicts(docs).collect()} == {1: None, 2: "few_distinct_words"}
+    assert [d.doc_id for d in rules.passing_documents(docs).collect()] == [1]
+
+
 def test_additive_model_learns_an_interaction():
     r = np.random.default_rng(0)
     x = r.uniform(size=(4000, 3))

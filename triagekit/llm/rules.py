@@ -20,6 +20,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 #: Texts on which the rules are timed.
 SAMPLE_TEXTS = 3000
+#: Words in a stretch over which distinct words are counted.
+STRETCH = 1000
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -46,6 +48,16 @@ def repeated_lines(text: Column) -> Column:
     return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
+def distinct_words(found: Column) -> Column:
+    """Distinct words of every stretch of ``STRETCH`` words, added up.
+
+    Their share of all words does not fall with the length of a text.
+    """
+    stretches = F.sequence(F.lit(0), F.greatest(F.size(found) - 1, F.lit(0)), F.lit(STRETCH))
+    return F.aggregate(stretches, F.lit(0), lambda total, i: total + F.size(
+        F.array_distinct(F.slice(found, i + 1, STRETCH))))
+
+
 def repeated_words(found: Column, n: int = 3) -> Column:
     """Words inside a window of ``n`` words that occurs twice or more."""
     count = F.size(found)
@@ -81,7 +93,7 @@ def further_rules(text: Column, found: Column) -> dict[str, Column]:
         "exclamations": 2 * matches(text, "!") > n,
         "capitals": 100 * matches(text, r"\p{Lu}") > 40 * word_chars(found),
         "word_length": (word_chars(found) < 3 * n) | (word_chars(found) > 12 * n),
-        "few_distinct_words": 100 * F.size(F.array_distinct(found)) < 15 * n,
+        "few_distinct_words": 100 * distinct_words(found) < 15 * n,
         "repeated_lines": 2 * repeated_lines(text) > F.size(F.split(text, "\n")),
     }
 
