@@ -68,6 +68,16 @@ def test_prefix_counts_answer_every_prefix():
         assert count(text.encode()[:fit].decode()) <= 5
 
 
+@pytest.mark.parametrize("alphabet", ["你好世界的一是", "abcdefghinopst", "the'!s1rvl", "がe\u0301\u3099か\u3000"])
+def test_a_long_text_without_spaces_is_cut_inside(alphabet):
+    t, e = Tokenizer.from_file(WORDS), ChunkEncoder(WORDS, False)
+    count = lambda x: len(t.encode(x, add_special_tokens=False).ids)
+    text = made_up(1, 1500, alphabet)
+    fits = max(i for i in range(len(text) + 1) if count(text[:i]) <= 300)
+    assert 0 < fits < len(text)
+    assert prefix_counts.PrefixTable(e, text).bytes_within(300) == len(text[:fits].encode())
+
+
 def test_token_counts_cover_nulls_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, None, 9), (2, "a b c", 9), (2, "a b c", 9)], "doc_id long, text string, n_tokens int")
     got = sorted(map(tuple, prefix_counts.count_tokens(docs, WORDS, budget=2).collect()))

@@ -9,9 +9,13 @@ chunk seen before needs no second encoding.
 from __future__ import annotations
 
 import base64
+import json
+import math
 import os
 import re
+import unicodedata
 from collections.abc import Callable
+from functools import cached_property, lru_cache
 
 #: Distinct chunks remembered per task; beyond it the memory starts afresh.
 MEMORY_CHUNKS = 400_000
@@ -66,6 +70,118 @@ class ChunkEncoder(dict):
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.__getitem__, self.chunks(text)))
 
+    @cached_property
+    def characters(self) -> CharacterCounts:
+        return CharacterCounts(self.tokenizer)
+
+
+class CharacterCounts:
+    """Token counts at every character of a text, for a vocabulary with word ends.
+
+    In byte-pair encoding every neighbouring pair of tokens decides whether a
+    sequence is the encoding of its text.  The last token of a prefix is thus
+    the one that goes with the last token of the prefix before it, and each
+    count is an earlier count plus one.
+    """
+
+    END = "</w>"
+
+    def __init__(self, tokenizer):
+        from tokenizers.models import BPE
+        self.tokenizer = tokenizer
+        model = json.loads(tokenizer.to_str())["model"]
+        self.vocabulary = model["vocab"]
+        self.longest = max(map(len, self.vocabulary))
+        self.ending, self.open = tokenizer.model, BPE(self.vocabulary, [tuple(m) for m in model["merges"]])
+        names = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        self.named = re.compile("|".join(names) or "(?!)")
+        self.follows = lru_cache(1 << 18)(self._follows)
+        self.normal = lru_cache(1 << 16)(tokenizer.normalizer.normalize_str)
+
+    def count(self, text: str) -> int:
+        return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _follows(self, left: str, right: str, end: str) -> bool:
+        """Whether ``right`` is a token that can stand after the token ``left``."""
+        if right + end not in self.vocabulary:
+            return False
+        found = (self.ending if end else self.open).tokenize(left + right)
+        return [t.value for t in found] == [x for x in (left, right + end) if x != ""]
+
+    def _run(self, run: str, widths: list[int], most: float) -> list[int]:
+        """Counts at the characters of one run, which have so many bytes each.
+
+        Stops where neither this prefix nor a longer one has ``most`` tokens or fewer.
+        """
+        last, counts, out, stop = [""], [0], [], 0
+
+        def start(end: str) -> int:
+            return next(i for i in range(max(0, stop - self.longest), stop)
+                        if run[i:stop] + end in self.vocabulary and self.follows(last[i], run[i:stop], end))
+
+        for width in widths:
+            for _ in range(width):
+                stop += 1
+                i = start("")
+                last.append(run[i:stop])
+                counts.append(counts[i] + 1)
+            out.append(counts[start(self.END)] + 1)
+            if out[-1] > most and min(counts[-self.longest:]) >= most:
+                break
+        return out
+
+    def _plain(self, text: str, most: float) -> list[int]:
+        """Counts at the characters of a text in which no token is named."""
+        if unicodedata.is_normalized("NFC", text):
+            units = list(text)
+        else:  # marks may change the character before them
+            units = []
+            for c in text:
+                if units and (unicodedata.category(c)[0] == "M" or "\u1160" <= c <= "\u11ff"):
+                    units[-1] += c
+                else:
+                    units.append(c)
+        parts = list(map(self.normal, units))
+        normal = "".join(parts)
+        at, starts = [0], {}
+        for run, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
+            at += at[-1:] * (a + 1 - len(at))
+            starts[a] = before = at[-1]
+            if run[0] == "'" and run[1:2].isalpha():  # 'll and the like are split when cut
+                at += [before + self.count(normal[a:i]) for i in range(a + 1, b + 1)]
+            else:
+                at += [before + n for n in self._run(run, [len(c.encode()) for c in normal[a:b]], most - before)]
+            if len(at) <= b or at[-1] > most:
+                break
+        else:
+            at += at[-1:] * (len(normal) + 1 - len(at))
+        out, end, safe = [], 0, (0, 0)
+        for unit, part in zip(units, parts):
+            first = len(out)
+            out += [safe[1] + self.count(text[safe[0]:first + k]) for k in range(1, len(unit))]
+            if end in starts:
+                safe = first, starts[end]
+            end += len(part)
+            if end >= len(at):
+                break
+            out.append(at[end])
+        return out
+
+    def __call__(self, text: str, most: float = math.inf) -> list[int]:
+        """Count at every character, as far as prefixes can have ``most`` tokens or fewer."""
+        out, before, start = [], 0, 0
+        for name in [*self.named.finditer(text), None]:
+            # a name that is cut short is plain text
+            found = self._plain(text[start:name.end() if name else None], most - before)
+            plain = (name.start() if name else len(text)) - start
+            if not name or len(found) < plain:
+                return out + [before + n for n in found]
+            whole = before + (found[plain - 1] if plain else 0) + 1
+            found += [math.inf] * (name.end() - start - len(found))
+            out += [before + n for n in found[:-1]] + [whole]
+            before, start = whole, name.end()
+        return out
+
 
 #: How the byte-level vocabulary splits a text before merging.
 RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -45,12 +45,16 @@ class PrefixTable:
         return int(np.searchsorted(self.totals, budget, side="right")) - 1
 
     def bytes_within(self, budget: int) -> int:
-        """UTF-8 length of the longest prefix ending with a word that fits ``budget``."""
+        """UTF-8 length of the longest prefix that fits ``budget``, without white space after it."""
         data, k = self.text.encode(), self.words_within(budget)
         if k == len(self.totals) - 1:
             return len(data)
-        rest = len(data.split(None, k)[-1])
-        return len(data[:len(data) - rest].rstrip()) if k else 0
+        rest = data.split(None, k)[-1].lstrip()
+        word, left = rest.split(None, 1)[0].decode(), budget - int(self.totals[k])
+        counts = self.encoder.characters(word, left)
+        chars = max((i for i, n in enumerate(counts, 1) if n <= left), default=0)
+        done = data[:len(data) - len(rest)]
+        return len(done) + len(word[:chars].encode()) if chars else len(done.rstrip())
 
     def count_at(self, chars: int) -> int:
         """Tokens of the first ``chars`` characters."""
@@ -64,16 +68,15 @@ class PrefixTable:
 
     def inside(self, word: str) -> list[int]:
         """Token count at every character of one word."""
-        found = self.encoder.tokenizer.encode_batch_fast(
-            [word[:i + 1] for i in range(len(word))], add_special_tokens=False)
-        return [len(e.ids) for e in found]
+        return self.encoder.characters(word)
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, budget: int = TOKEN_LIMIT) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, budget_words, budget_bytes`` per document.
 
     The last two say how many leading words, and bytes, fit into ``budget``
-    tokens.  Null and empty texts count 0; repeated rows are counted each.
+    tokens; the bytes may end inside a word.  Null and empty texts count 0;
+    repeated rows are counted each.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64()),
                         ("budget_words", pa.int64()), ("budget_bytes", pa.int64())])
