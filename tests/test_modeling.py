@@ -56,6 +56,12 @@ def test_smote_neighbours_match_brute_force(spark):
     assert out.filter(~F.col("synthetic") & (F.col("rapid") == "N")).count() == 80
 
 
+def test_smote_of_a_minority_smaller_than_its_neighbour_count(spark):
+    pts = [(i, "Y", float(i), float(i * i)) for i in range(3)] + [(100 + i, "N", float(i), 1.0) for i in range(20)]
+    df = spark.createDataFrame(pts, "id long, rapid string, a double, b double")
+    assert Sa.smote(df, "rapid", "id", ["a", "b"], "Y", k=5, perc_over=400).filter("synthetic").count() == 12
+
+
 def test_jobs_without_fixed_output_run(spark, small_dir):
     for job in (P.stepwise_aic_selection, P.near_zero_variance, P.rose_resample, P.smote_oversample,
                 P.bagged_trees_triage, P.random_forest_triage, P.svm_linear_triage, P.svm_rbf_triage,

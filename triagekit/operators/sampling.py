@@ -93,7 +93,8 @@ def smote(df: DataFrame, label: str, key: str, features, minority: str, k: int =
     """Synthetic minority rows between near neighbours, plus a sample of the majority.
 
     Each minority row makes ``perc_over / 100`` new rows on the segment to
-    one of its ``k`` nearest minority neighbours (standardised features),
+    one of its ``k`` nearest minority neighbours (standardised features), or
+    to any other minority row when there are no more than ``k``,
     and ``perc_under / 100`` majority rows are kept per new row.
 
     Neighbours are searched exactly on the distinct feature vectors, each
@@ -107,6 +108,8 @@ def smote(df: DataFrame, label: str, key: str, features, minority: str, k: int =
     features = list(features)
     d = len(features)
     mino = df.filter(F.col(label) == minority).select(key, *features).dropna()
+    n_minority = mino.count()
+    k = max(1, min(k, n_minority - 1))
     stats = mino.agg(*[F.avg(f).alias(f"_m_{f}") for f in features],
                      *[F.stddev_samp(f).alias(f"_s_{f}") for f in features])
     zcols = [((F.col(f) - F.col(f"_m_{f}")) / F.coalesce(F.nullif(F.col(f"_s_{f}"), F.lit(0.0)), F.lit(1.0)))
@@ -139,7 +142,7 @@ def smote(df: DataFrame, label: str, key: str, features, minority: str, k: int =
         F.concat_ws(":", F.col(key).cast("string"), F.col("_t").cast("string")).alias("row_id"),
         F.lit(minority).alias(label), F.lit(True).alias("synthetic"),
         *[(F.col(f) + gap * (F.col(f"_b_{f}") - F.col(f))).alias(f) for f in features])
-    keep = mino.count() * per * perc_under // 100
+    keep = n_minority * per * perc_under // 100
     maj = df.filter(F.col(label) != minority).select(key, label, *features)
     maj = keyed_rank(maj.withColumn("_u", keyed_uniform(f"{seed}:maj", F.col(key))), [], "_u", key, out="_r")
     maj = maj.filter(F.col("_r") <= keep).select(F.col(key).cast("string").alias("row_id"), label,
