@@ -62,6 +62,12 @@ def test_smote_of_a_minority_smaller_than_its_neighbour_count(spark):
     assert Sa.smote(df, "rapid", "id", ["a", "b"], "Y", k=5, perc_over=400).filter("synthetic").count() == 12
 
 
+def test_forest_search_covers_node_sizes(spark, small_dir):
+    assert len(P.FOREST_SETTINGS) == 66 and {(7, 1), (15, 7), (1, 4)} <= set(P.FOREST_SETTINGS)
+    got = P.repeated_cv_tuning(spark, small_dir, folds=2, repeats=1, settings=[(2, 1), (2, 7)], num_trees=3)
+    assert [(r.mtry, r.node_size, r.n_folds) for r in got.collect()] == [(2, 1, 2), (2, 7, 2)]
+
+
 def test_jobs_without_fixed_output_run(spark, small_dir):
     for job in (P.stepwise_aic_selection, P.near_zero_variance, P.rose_resample, P.smote_oversample,
                 P.bagged_trees_triage, P.random_forest_triage, P.svm_linear_triage, P.svm_rbf_triage,

@@ -215,30 +215,35 @@ def _folds(df: DataFrame, k: int, repeat: int, seed: int = SEED) -> DataFrame:
     return df.withColumn("fold", F.floor(keyed_uniform(f"{seed}:cv:{repeat}", F.col("incident_id")) * k).cast("int"))
 
 
+#: ``mtry, node size``: features per split alone, and crossed with the node size.
+FOREST_SETTINGS = sorted({(m, 1) for m in range(2, 11)}
+                         | {(m, n) for m in (1, 2, 3, 4, 5, 8, 10, 12, 15) for n in range(1, 8)})
+
+
 def repeated_cv_tuning(spark: SparkSession, tables_dir: str, folds: int = 3, repeats: int = 5,
-                       mtry_grid=(2, 3, 4, 5, 6, 7, 8, 9, 10), num_trees: int = 50) -> DataFrame:
+                       settings=FOREST_SETTINGS, num_trees: int = 500) -> DataFrame:
     """Repeated k-fold cross-validation of forest settings by AUC (mean over all folds)."""
     from concurrent.futures import ThreadPoolExecutor
     d = M.dummy_design(training_frame(spark, tables_dir), CATEGORICAL, NUMERIC)
     x = materialize(M.assemble(d.frame, d.columns))
-    mtry_grid = [m for m in mtry_grid if m <= len(d.columns)]
-    jobs = [(m, r, f) for m in mtry_grid for r in range(repeats) for f in range(folds)]
+    jobs = [(s, r, f) for s in settings if s[0] <= len(d.columns) for r in range(repeats) for f in range(folds)]
     framed = {r: _folds(x, folds, r) for r in range(repeats)}
 
     def run(job):
-        m, r, f = job
+        (m, n), r, f = job
         data = framed[r]
-        model = M.random_forest(data.filter(F.col("fold") != f), num_trees=num_trees, mtry=m, seed=SEED + r)
-        return m, M.auc(M.positive_probability(model.transform(data.filter(F.col("fold") == f))))
+        model = M.random_forest(data.filter(F.col("fold") != f), num_trees=num_trees, mtry=m, min_node=n,
+                                seed=SEED + r)
+        return (m, n), M.auc(M.positive_probability(model.transform(data.filter(F.col("fold") == f))))
 
     with ThreadPoolExecutor(8) as pool:
         res = list(pool.map(run, jobs))
     by = {}
-    for m, a in res:
-        by.setdefault(m, []).append(a)
-    rows = [(m, sum(v) / len(v), (sum((a - sum(v) / len(v)) ** 2 for a in v) / max(len(v) - 1, 1)) ** 0.5, len(v))
-            for m, v in sorted(by.items())]
-    return _rows(spark, rows, "mtry int, mean_auc double, sd_auc double, n_folds int")
+    for s, a in res:
+        by.setdefault(s, []).append(a)
+    rows = [(*s, sum(v) / len(v), (sum((a - sum(v) / len(v)) ** 2 for a in v) / max(len(v) - 1, 1)) ** 0.5, len(v))
+            for s, v in sorted(by.items())]
+    return _rows(spark, rows, "mtry int, node_size int, mean_auc double, sd_auc double, n_folds int")
 
 
 def oob_grid_search(spark: SparkSession, tables_dir: str, nodes=(3, 5, 7), shares=(0.7, 0.8),
