@@ -26,10 +26,18 @@ def drop_toxic_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group of near-duplicates."""
+    """The document with the smallest ``doc_id`` of each group of near-duplicates.
+
+    Rows that repeat both ``doc_id`` and text are kept once.
+    """
     groups = shingle_join.similar_documents(docs)
     dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

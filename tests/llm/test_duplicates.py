@@ -93,3 +93,12 @@ def test_lattice_links_equal_all_cosines(spark):
     found = np.array([got[i].n_links for i in range(120)])
     assert (found <= true).all() and found.sum() >= 0.9 * true.sum() > 0
     assert [got[i].n_links for i in (200, 201, 202, 203, 204)] == [0, 0, 0, 1, 1]
+
+
+def test_a_document_loaded_twice_is_kept_once(spark):
+    import corpus_pipeline
+    long = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, long), (1, long), (2, "another text " + long[::-1]), (3, long)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(d.doc_id for d in kept.collect()) == [1, 2]
