@@ -66,7 +66,7 @@ def automaton(phrases: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
         label, before = phrases[:, level], phrases[:, :level]
         start = np.flatnonzero(np.concatenate(([True], (before[1:] != before[:-1]).any(1))))
         size = np.diff(np.append(start, len(label)))
-        key = np.where(size == 1, label[start] << 32 | np.minimum(target[start], (1 << 32) - 1), -1 - start)
+        key = np.where(size == 1, label[start].astype(np.int64) << 32 | np.minimum(target[start], (1 << 32) - 1), -1 - start)
         key = np.where(target[start] >> 32 > 0, -1 - start, key)  # too large to share
         _, first, state = np.unique(key, return_index=True, return_inverse=True)
         size = size[first]
@@ -109,7 +109,7 @@ def shard_phrases(text: bytes, languages: list[bytes], most_words: int
     inside = ~ends & (label != stop)
     hashes = word_hashes(names.to_pylist())
     start, column, code, base = np.flatnonzero(inside), language, 0, len(names)
-    rows, mark, out = np.empty((1, 0), np.int64), np.zeros(1, np.uint64), []
+    rows, mark, out = np.empty((1, 0), np.int32), np.zeros(1, np.uint64), []
     for length in range(most_words + 1):
         if length:
             column = label
@@ -119,7 +119,7 @@ def shard_phrases(text: bytes, languages: list[bytes], most_words: int
             break
         key, code, count = np.unique(code * base + column[start + max(length - 1, 0)],
                                      return_inverse=True, return_counts=True)
-        rows = np.concatenate((rows[key // base], (key % base)[:, None]), 1)
+        rows = np.concatenate((rows[key // base], (key % base)[:, None].astype(np.int32)), 1)
         mark = scrambled(mark[key // base] * np.uint64(PLACE) + hashes[key % base])
         out.append((rows, count, mark))
     return names, out
@@ -136,9 +136,11 @@ def shard_automata(docs: DataFrame, ranges: int, most_words: int) -> DataFrame:
             out = []
             for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
                 used, local = np.unique(rows[own], return_inverse=True)
-                spelled = b"\n".join(names.take(pa.array(used)).to_pylist())
-                out.append((length, int(part[own[0]]), ZstdCompressor(level=1).compress(spelled),
-                            packed(*automaton(local.reshape(-1, length + 1), counts[own]))))
+                _, edges, spelled = names.take(pa.array(used)).buffers()
+                edges = np.frombuffer(edges, np.int32, len(used) + 1)
+                arcs = automaton(local.reshape(-1, length + 1).astype(np.int32), counts[own])
+                out.append((length, int(part[own[0]]), ZstdCompressor(level=1).compress(spelled[:edges[-1]]),
+                            packed(np.diff(edges), *arcs)))
             yield pa.record_batch([pa.array(c, t) for c, t in zip(
                 zip(*out), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
                 names=["length", "range", "words", "arcs"])
@@ -153,7 +155,7 @@ def shard_automata(docs: DataFrame, ranges: int, most_words: int) -> DataFrame:
                     if end < len(data):  # cut behind a piece, however long that is
                         end = (data.rfind(b".", at, end) + 1) or (data.find(b".", end) + 1) or len(data)
                     text += [data[at:end], b","]
-                    languages.append(lang.encode("unicode_escape"))  # holds no line end
+                    languages.append(lang.encode())
                     size, at = size + min(end, len(data)) - at, end
                     if size >= SHARD_BYTES:
                         yield from pack(text, languages)
@@ -170,15 +172,18 @@ def united(automata: DataFrame, least: int) -> DataFrame:
         from zstandard import ZstdDecompressor
         open_ = ZstdDecompressor().decompress
         length = group["length"][0].as_py()
-        lists = [open_(x).split(b"\n") for x in group["words"].to_pylist()]
-        words = pa.array([w for x in lists for w in x], pa.binary()).dictionary_encode()
-        number, at, rows, counts = words.indices.to_numpy().astype(np.int64), 0, [], []
-        for own, arcs in zip(lists, group["arcs"].to_pylist()):
-            local, count = paths(unpacked(arcs))
-            rows.append(number[at:at + len(own)][local])
+        words, rows, counts, before = [], [], [], 0
+        for spelled, arcs in zip(group["words"].to_pylist(), group["arcs"].to_pylist()):
+            size, *levels = unpacked(arcs)
+            edges = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
+            words.append(pa.Array.from_buffers(
+                pa.binary(), len(size), [None, pa.py_buffer(edges), pa.py_buffer(open_(spelled))]))
+            own, count = paths(levels)
+            rows.append((own + before).astype(np.int32))
             counts.append(count)
-            at += len(own)
-        rows, counts = np.concatenate(rows), np.concatenate(counts)
+            before += len(size)
+        words = pa.concat_arrays(words).dictionary_encode()
+        rows, counts = words.indices.to_numpy()[np.concatenate(rows)], np.concatenate(counts)
         least_here = least if length else 0
         hashes, mark = word_hashes(words.dictionary.to_pylist()), np.zeros(len(rows), np.uint64)
         for column in rows.T:
@@ -195,7 +200,7 @@ def united(automata: DataFrame, least: int) -> DataFrame:
         spelled = words.dictionary.take(pa.array(found.ravel())).to_pylist()
         spelled = [spelled[k:k + length + 1] for k in range(0, len(spelled), length + 1)]
         return pa.table([pa.array([length] * len(found), pa.int32()),
-                         pa.array([s[0].decode("unicode_escape") for s in spelled], pa.string()),
+                         pa.array([s[0].decode() for s in spelled], pa.string()),
                          pa.array([b" ".join(s[1:]).decode() for s in spelled], pa.string()), pa.array(total)],
                         names=["length", "lang", "phrase", "n"])
 
