@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagekit.llm import packing, rules, shingle_join, substrings, toxicity
-from triagekit.llm.common import read_table, stored, tokenizer_file
+from triagekit.llm.common import free_names, read_table, stored, tokenizer_file
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds; ``n_chars`` follows the text."""
-    cut = substrings.remove_repeats(docs).select(*docs.columns)
+    added = free_names(docs, "n_words", "n_removed", "kept_words")
+    cut = substrings.remove_repeats(docs, added=added).select(*docs.columns)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut
