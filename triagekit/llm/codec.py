@@ -14,6 +14,7 @@ import math
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Callable
 from functools import cached_property, lru_cache
 
@@ -186,6 +187,8 @@ class CharacterCounts:
 #: How the byte-level vocabulary splits a text before merging.
 RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CLOSING_TOKEN = "<|endoftext|>"
+#: White space too long for that pattern, which needs a stack as deep as its match.
+LONG_SPACE = re.compile(f"[ \t-\r{WIDE_SPACE.pattern[1:-1]}]{{10000,}}")
 
 
 def rank_encoder(path: str) -> Callable[[str], bytes]:
@@ -197,6 +200,20 @@ def rank_encoder(path: str) -> Callable[[str], bytes]:
     import tiktoken
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    encode = tiktoken.Encoding("ranks", pat_str=RANK_PATTERN, mergeable_ranks=ranks,
-                               special_tokens={CLOSING_TOKEN: len(ranks)}).encode_to_numpy
-    return lambda text: encode(text, allowed_special="all").astype("<u4").tobytes()
+    library = tiktoken.Encoding("ranks", pat_str=RANK_PATTERN, mergeable_ranks=ranks,
+                                special_tokens={CLOSING_TOKEN: len(ranks)})
+
+    def encode(text: str) -> bytes:
+        return library.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+
+    def whole(text: str) -> bytes:
+        out, at = [], 0
+        for gap in LONG_SPACE.finditer(text):
+            # its last character belongs to the word that follows
+            end = gap.end() - (gap.end() < len(text) and not text.startswith(CLOSING_TOKEN, gap.end()))
+            ids = library._encode_single_piece(text[gap.start():end])
+            out += [encode(text[at:gap.start()]), array("I", ids).tobytes()]
+            at = end
+        return b"".join([*out, encode(text[at:])])
+
+    return whole

@@ -27,6 +27,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The given names, each with as many underscores added as make it new to ``df``."""
+    taken = {c.lower() for c in df.columns}
+    return [n + "_" * next(k for k in range(len(taken) + 1) if n + "_" * k not in taken) for n in names]
+
+
 def positions(df: DataFrame, group: list[str], order: list[str], size: str | None = None,
               rows_per_part: int = 50_000) -> DataFrame:
     """Add ``position`` (from 0) within ``group``, and ``before``: the sizes ahead of a row.

@@ -10,22 +10,22 @@ first holds each of its windows, and documents look up their own strings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.llm.common import read_table, stored, texts
+from triagekit.llm.common import free_names, read_table, stored, texts
 from triagekit.llm.words import PLACE, run_hashes, scrambled, word_hashes
 
 WINDOW = 13
 MINIMISER = 3
 #: Documents per bucket, on average.
 BUCKET_DOCUMENTS = 2000
-#: Packed strings that a task gathers before it sends them on.
-BATCH_STRINGS = 300_000
+#: Bytes of packed strings that a task gathers before it sends them on.
+BATCH_BYTES = 16 << 20
 
 
 def super_kmers(hashes: np.ndarray, window: int, size: int = MINIMISER
@@ -61,8 +61,8 @@ def string_keys(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.n
 def packed_strings(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """``bucket, strings, doc_ids``: packed strings by the bucket of their minimiser.
 
-    A row holds the strings of up to ``BATCH_STRINGS`` for one bucket, one per
-    line and compressed, with the first and last document of each.  Equal
+    A row holds those of about ``BATCH_BYTES`` for one bucket, one per line and
+    compressed, with the first and last document of each.  Equal
     strings within a batch become one before they travel.
     """
     def batch_rows(keys: list, least: list, ids: list, strings: list[bytes]) -> pa.RecordBatch:
@@ -84,7 +84,7 @@ def packed_strings(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             names=["bucket", "strings", "doc_ids"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, least, ids, strings = [], [], [], []
+        keys, least, ids, strings, size = [], [], [], [], 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 words = text.encode().split()
@@ -98,9 +98,10 @@ def packed_strings(docs: DataFrame, window: int, buckets: int) -> DataFrame:
                 keys.append(string_keys(hashes, first, last))
                 least.append(minimiser)
                 ids.append(np.full(len(first), doc, np.int64))
-                if len(strings) >= BATCH_STRINGS:
+                size += int((edge[last] - edge[first]).sum())
+                if size >= BATCH_BYTES:
                     yield batch_rows(keys, least, ids, strings)
-                    keys, least, ids, strings = [], [], [], []
+                    keys, least, ids, strings, size = [], [], [], [], 0
         if strings:
             yield batch_rows(keys, least, ids, strings)
 
@@ -190,26 +191,27 @@ def repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                   .groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("spans")))
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW,
+                   added: Sequence[str] = ("n_words", "n_removed", "kept_words")) -> DataFrame:
     """``docs`` with ``text`` cut down to what no earlier document holds.
 
-    Adds ``n_words``, ``n_removed`` and ``kept_words`` (the words left, joined
-    by one space).  In ``text`` a removed word goes with the white space before
-    it; documents that lose nothing keep their text as it is.  Null and empty
-    texts have no words.  Rows that share a ``doc_id`` count as one document
-    and are all cut where any of them repeats an earlier one.
+    Adds the number of words, of words removed, and the words left, joined by
+    one space, under the names ``added``; columns of these names are replaced.
+    In ``text`` a removed word goes with the white space before it; documents
+    that lose nothing keep their text as it is.  Null and empty texts have no
+    words.  Rows that share a ``doc_id`` count as one document and are all cut
+    where any of them repeats an earlier one.
     """
-    spans = repeated_words(texts(docs).where("doc_id is not null"), window)
-    columns = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept_words", "spans")]
-    joined = (docs.select(*columns).join(spans.withColumnRenamed("doc_id", "_doc"),
-                                         F.col("doc_id") == F.col("_doc"), "left").drop("_doc"))
-    added = "n_words long, n_removed long, kept_words string"
+    doc, found_in = free_names(docs, "doc", "spans")
+    spans = repeated_words(texts(docs).where("doc_id is not null"), window).toDF(doc, found_in)
+    columns = [c for c in docs.columns if c not in added]
+    joined = docs.select(*columns).join(spans, F.col("doc_id") == F.col(doc), "left").drop(doc)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts_, counts, removed, kept = [], [], [], []
-            for text, found in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
+            for text, found in zip(batch["text"].to_pylist(), batch[found_in].to_pylist()):
                 data = (text or "").encode()
                 words = data.split()
                 keep = np.ones(len(words), bool)
@@ -232,9 +234,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield pa.record_batch(
                 [*(values.get(c, batch[c]) for c in columns), pa.array(counts, pa.int64()),
                  pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                names=[*columns, "n_words", "n_removed", "kept_words"])
+                names=[*columns, *added])
 
-    return joined.mapInArrow(cut, f"{schema}, {added}")
+    kinds = ("long", "long", "string")
+    return joined.mapInArrow(cut, ", ".join([schema, *(f"`{n}` {t}" for n, t in zip(added, kinds))]))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
