@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from triagekit.llm import quality, rules, toxicity
 
@@ -39,7 +40,7 @@ def test_length_alone_fails_no_text(spark):
     book = " ".join(r.choice(known) for _ in range(200_000))
     narrow = " ".join(r.choice(known[:100]) for _ in range(5000))
     docs = spark.createDataFrame([(1, book), (2, narrow)], "doc_id long, text string")
-    assert {g.doc_id: g.failed_rule for g in rules.quality_verdicts(docs).collect()} == {1: None, 2: "few_distinct_words"}
+    assert {g.doc_id: g.kept for g in rules.quality_verdicts(docs).collect()} == {1: True, 2: False}
     assert [d.doc_id for d in rules.passing_documents(docs).collect()] == [1]
 
 
@@ -67,3 +68,12 @@ def test_models_on_held_out_texts(spark):
     assert len(scores) == 601 and np.mean(unseen) > 0.9
     empty = toxicity.toxic_probabilities(docs, toxicity.train(docs, labels.limit(0))).where("toxic").count()
     assert empty == 0
+
+
+def test_rules_with_more_rejections_per_second_come_first(spark):
+    docs = spark.range(4000).selectExpr("repeat(id, 40) as text")
+    text = F.col("text")
+    slow = F.length(F.regexp_replace(text, "(1+2|1+3|9+1)+$", "")) < 0
+    order = rules.order_rules(docs, {"none": slow, "few": text.startswith("11"), "all": text.isNotNull()})
+    assert order == ["all", "few", "none"]
+    assert rules.order_rules(docs.limit(0), {"a": slow}) == ["a"]

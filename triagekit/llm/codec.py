@@ -18,8 +18,9 @@ from array import array
 from collections.abc import Callable
 from functools import cached_property, lru_cache
 
-#: Distinct chunks remembered per task; beyond it the memory starts afresh.
-MEMORY_CHUNKS = 400_000
+#: Bytes of distinct chunks and their ids remembered per task, each with so many
+#: for its objects; beyond it the memory starts afresh.
+MEMORY_BYTES, CHUNK_BYTES = 100_000_000, 200
 
 #: White space outside ASCII: a text that holds any is encoded in one call
 #: where white space itself makes tokens.
@@ -42,6 +43,7 @@ class ChunkEncoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.keep_spaces = keep_spaces
+        self.held = 0
 
     def plain(self, text: str) -> list[int]:
         """Ids of ``text`` from one call of the library."""
@@ -56,8 +58,9 @@ class ChunkEncoder(dict):
             parts = [data]
         else:
             parts = SPACED_CHUNK.findall(data)
-        if len(self) > MEMORY_CHUNKS:
+        if self.held > MEMORY_BYTES:
             self.clear()
+            self.held = 0
         new = [p for p in set(parts) if p not in self]
         if new:
             found = self.tokenizer.encode_batch_fast([p.decode() for p in new],
@@ -65,6 +68,7 @@ class ChunkEncoder(dict):
             for part, e in zip(new, found):
                 ids = e.ids
                 self[part] = b"".join([i.to_bytes(4, "little") for i in ids])
+                self.held += CHUNK_BYTES + len(part) + 4 * len(ids)
         return parts
 
     def ids(self, text: str) -> bytes:

@@ -18,7 +18,7 @@ from triagekit.llm.common import read_table, stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-#: Texts on which the rules are timed.
+#: Texts on which the rules are timed, on average.
 SAMPLE_TEXTS = 3000
 #: Words in a stretch over which distinct words are counted.
 STRETCH = 1000
@@ -101,9 +101,10 @@ def further_rules(text: Column, found: Column) -> dict[str, Column]:
 def order_rules(docs: DataFrame, rules: dict[str, Column], sample_texts: int = SAMPLE_TEXTS) -> list[str]:
     """Names of ``rules`` by rejections per second on a sample, best first.
 
-    ``docs`` has the columns the rules use.
+    ``docs`` has the columns the rules use.  Each task draws its own part of
+    the sample, so no text moves.
     """
-    sample = stored(docs.limit(sample_texts).repartition(8))
+    sample = stored(docs.sample(min(1.0, sample_texts / max(docs.count(), 1)), seed=0))
 
     def timed(rule: Column) -> tuple[float, int]:
         query = sample.select(F.count_if(rule))
@@ -145,8 +146,7 @@ def passing_documents(docs: DataFrame) -> DataFrame:
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Measures of every text, whether it fails the base rules, and the verdict of all.
 
-    ``failed_rule`` names the first further rule that rejects a text which
-    passes the base rules.  Null and empty texts have no words and fail.
+    Null and empty texts have no words and fail.
     """
     text, found = F.col("_text"), F.col("_words")
     rules = further_rules(text, found)
@@ -157,11 +157,10 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         matches(text, SYMBOLS).alias("n_symbols"), repeated_lines(text).alias("n_dup_lines"),
         repeated_words(found).alias("n_repeat_words"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = measured.withColumn("base_failed", failed).withColumn(
-        "failed_rule", F.when(~F.col("base_failed"), cascade(rules, order)))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", (~F.col("base_failed") & F.col("failed_rule").isNull()).alias("kept"),
-                         "failed_rule")
+    kept = F.when(F.col("base_failed"), False).otherwise(cascade(rules, order).isNull())
+    return measured.withColumn("base_failed", failed).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        kept.alias("kept"))
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
