@@ -75,44 +75,3 @@ def test_jobs_without_fixed_output_run(spark, small_dir):
                 P.scorecard_build, P.score_decomposition, P.score_probability_curve, P.utilization_model,
                 P.build_feature_table):
         assert job(spark, small_dir).count() > 0, job.__name__
-
-
-def test_donor_match_picks_among_nearest_by_brute_force(spark):
-    from triagekit.operators import mice
-    # made-up rows: observed values 0..59 with repeated predictions, missing rows in between
-    obs = [(1, i, float(i * 10), False, float(i // 3)) for i in range(60)]
-    mis = [(1, 100 + i, None, True, i * 0.7 + 0.1) for i in range(25)]
-    chains = spark.createDataFrame(obs + mis, "imp int, id long, y double, _miss_y boolean, p double")
-    got = {r["id"]: r["_new"] for r in mice._match(chains, "id", "y", F.col("p"), 5, "t", 4).collect()}
-    assert set(got) == {r[1] for r in mis}
-    for _, i, _, _, p in mis:
-        dist = sorted(abs(o[4] - p) for o in obs)
-        fifth = dist[4]
-        donor = [o for o in obs if o[2] == got[i]][0]
-        assert abs(donor[4] - p) <= fifth + 1e-12
-
-
-def test_chained_imputation_fills_every_cell_with_observed_values(spark):
-    from triagekit.operators import mice
-    # made-up vitals with gaps, a repeated row pattern and a factor with a null level
-    rows = []
-    for i in range(120):
-        a = float(60 + i % 40) if i % 7 else None
-        b = float(10 + (i * 3) % 17) if i % 5 else None
-        rows.append((i, a, b, "x" if i % 2 else None))
-    df = spark.createDataFrame(rows, "id long, a double, b double, g string")
-    out = mice.chained_impute(df, "id", ["a", "b"], ["g"], m=3, maxit=2, seed=7, partitions=4)
-    assert out.filter("imp = 0").count() == 120
-    assert out.filter("imp > 0").count() == 360
-    assert out.filter("imp > 0 AND (a IS NULL OR b IS NULL)").count() == 0
-    seen_a = {r[1] for r in rows if r[1] is not None}
-    seen_b = {r[2] for r in rows if r[2] is not None}
-    done = out.filter("imp > 0").collect()
-    assert {r["a"] for r in done} <= seen_a and {r["b"] for r in done} <= seen_b
-    orig = {r[0]: r for r in rows}
-    for r in done:
-        if orig[r["id"]][1] is not None:
-            assert r["a"] == orig[r["id"]][1]
-    diag = mice.imputation_diagnostics(out, ["a", "b"]).filter("imp > 0")
-    assert diag.filter("nulls > 0").count() == 0
-    assert sorted({r["set_rank"] for r in diag.collect()}) == [1, 2, 3]

@@ -1,240 +1,189 @@
-"""Multiple imputation by chained equations with predictive mean matching.
-
-All ``m`` chains are stacked in one frame keyed by ``imp``; every step of a
-sweep works on all chains at once:
-
-1. The normal equations of the target on the other columns (``X'X``,
-   ``X'y``, ``y'y``) are one aggregation grouped by ``imp`` over the rows
-   where the target was observed; only those small matrices reach the driver.
-2. The driver solves them, draws the coefficients from their posterior
-   (Bayesian linear regression with a flat prior and a small ridge), and
-   turns both the estimate and the draw into column expressions.
-3. Each missing cell takes the observed value of one of its ``donors``
-   nearest observed rows in predicted value (the estimate for observed
-   rows, the draw for missing rows).  The nearest donors in one dimension
-   lie within ``donors`` places either side in sorted order, so the rows
-   are range-partitioned by ``(imp, prediction)`` (split further by a
-   keyed tie-break, so one crowded value still spreads over many tasks),
-   observed rows are numbered in that order, and each missing row joins
-   the ``2 * donors`` observed rows around its place: an exact match that
-   never pairs a row with more than ``2 * donors`` others.
-
-The chains are checkpointed after every step, so the plan stays flat and a
-lost executor re-reads the last step instead of replaying all of them.
+"""Multiple imputation by chained equations.
+
+Incidents are dealt at random into shards of bounded size.  A shard is a simple
+random sample of all rows, so models fitted on it estimate what models of the
+whole table would, and every completed set of a shard runs its whole chain in
+one task, in memory and without a shuffle between steps.  All rows of all
+shards are imputed; tables of up to ``SHARD_ROWS`` rows form one shard.
+
+A sweep visits the numeric columns in turn: a linear model of the column on all
+others, a draw of its coefficients from their posterior, and for each missing
+cell one of the observed values whose prediction is nearest.  Category columns
+predict nothing, so they need no sweeps: each is drawn once, after the last
+one, from a multinomial model.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from triagekit.functions.numeric import keyed_uniform
 from triagekit.session import materialize
 
+#: Rows that one task imputes.
+SHARD_ROWS = 100_000
 RIDGE = 1e-5
+NO_VALUE = "(missing)"
 
 
-def _levels(df: DataFrame, column: str) -> list:
-    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
-
-
-def _design_columns(df: DataFrame, numeric, factors) -> tuple[list[str], list[F.Column]]:
-    """Names and expressions of the regressors: intercept, numerics, factor indicators."""
-    names, exprs = ["(Intercept)"], [F.lit(1.0)]
-    for c in numeric:
-        names.append(c)
-        exprs.append(F.col(c).cast("double"))
-    for c in factors:
-        for lv in _levels(df, c)[1:]:
-            names.append(f"{c}={lv}")
-            exprs.append(F.when(F.col(c) == lv, 1.0).otherwise(0.0))
-    return names, exprs
-
-
-def _normal_equations(chains: DataFrame, target: str, exprs: list[F.Column]) -> dict:
-    """Per chain: X'X, X'y, y'y and n over the rows where ``target`` was observed."""
-    p = len(exprs)
-    x = chains.filter(~F.col(f"_miss_{target}")).select(
-        "imp", F.col(target).cast("double").alias("_y"), *[e.alias(f"_x{i}") for i, e in enumerate(exprs)])
-    aggs = [F.count(F.lit(1)).alias("_n"), F.sum(F.col("_y") * F.col("_y")).alias("_yy")]
-    aggs += [F.sum(F.col(f"_x{i}") * F.col("_y")).alias(f"_xy{i}") for i in range(p)]
-    aggs += [F.sum(F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"_xx{i}_{j}")
-             for i in range(p) for j in range(i, p)]
-    out = {}
-    for r in x.groupBy("imp").agg(*aggs).collect():
-        xx = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                xx[i, j] = xx[j, i] = r[f"_xx{i}_{j}"] or 0.0
-        xy = np.array([r[f"_xy{i}"] or 0.0 for i in range(p)])
-        out[r["imp"]] = (xx, xy, float(r["_yy"] or 0.0), int(r["_n"]))
-    return out
-
-
-def _draw(xx, xy, yy, n, rng) -> tuple[np.ndarray, np.ndarray]:
-    """Least-squares estimate and one posterior draw of the coefficients."""
-    p = len(xy)
-    a = xx + np.diag(np.maximum(np.diag(xx), 1.0)) * RIDGE
-    v = np.linalg.inv(a)
-    beta = v @ xy
-    ssr = max(yy - 2 * beta @ xy + beta @ xx @ beta, 0.0)
-    df = max(n - p, 1)
-    sigma = np.sqrt(ssr / rng.chisquare(df))
-    chol = np.linalg.cholesky((v + v.T) / 2)
-    return beta, beta + sigma * chol @ rng.standard_normal(p)
-
-
-def _by_chain(coefs: dict, exprs: list[F.Column]) -> F.Column:
-    """``X b`` with the coefficient vector of the row's own chain."""
-    out = None
-    for imp, b in sorted(coefs.items()):
-        lin = sum((F.lit(float(v)) * e for v, e in zip(b, exprs)), F.lit(0.0))
-        out = F.when(F.col("imp") == imp, lin) if out is None else out.when(F.col("imp") == imp, lin)
-    return out
-
-
-def _number_in_order(rows: DataFrame, partitions: int) -> DataFrame:
-    """Add ``_before``: the number of observed rows of the same chain at or
-    before this row in ``(imp, _yhat, _h)`` order (an observed row's own number).
-
-    Rows are range-partitioned and sorted on that key; one pass per partition
-    counts observed rows, and a small table of per-partition totals (one row
-    per partition and chain) turns the local counts into chain-wide ones.
+def indicators(factors: pd.DataFrame) -> np.ndarray:
+    """One column of 0 and 1 per level, without the first of each factor."""
+    columns = [np.ones(len(factors))]
+    for name in factors:
+        for level in np.unique(factors[name])[1:]:
+            columns.append((factors[name] == level).to_numpy(float))
+    return np.stack(columns, 1)
+
+
+def posterior_draw(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Least-squares coefficients of ``y`` on ``x`` and one draw from their posterior."""
+    xx = x.T @ x
+    v = np.linalg.inv(xx + np.diag(np.maximum(np.diag(xx), 1.0)) * RIDGE)
+    beta = v @ (x.T @ y)
+    left = ((y - x @ beta) ** 2).sum()
+    sigma = np.sqrt(left / rng.chisquare(max(len(y) - x.shape[1], 1)))
+    return beta, beta + sigma * np.linalg.cholesky((v + v.T) / 2) @ rng.standard_normal(len(beta))
+
+
+def matched(predicted: np.ndarray, values: np.ndarray, wanted: np.ndarray, donors: int,
+            rng: np.random.Generator) -> np.ndarray:
+    """For each wanted prediction the value of one of the ``donors`` rows predicted nearest to it."""
+    order = np.lexsort((rng.random(len(predicted)), predicted))  # equal predictions in any order
+    predicted, values = predicted[order], values[order]
+    donors = min(donors, len(values))
+    first = np.searchsorted(predicted, wanted) - donors
+    near = np.clip(first, 0, len(values) - min(2 * donors, len(values)))[:, None] + np.arange(min(2 * donors, len(values)))
+    nearest = np.argsort(np.abs(predicted[near] - wanted[:, None]), axis=1, kind="stable")[:, :donors]
+    chosen = nearest[np.arange(len(wanted)), rng.integers(0, donors, len(wanted))]
+    return values[near[np.arange(len(wanted)), chosen]]
+
+
+def chances(x: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Probability of every class; the last one is the baseline."""
+    z = np.column_stack((x @ b, np.zeros(len(x))))
+    z = np.exp(z - z.max(1, keepdims=True))
+    return z / z.sum(1, keepdims=True)
+
+
+def drawn_classes(x: np.ndarray, y: np.ndarray, wanted: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Classes for the rows ``wanted``, drawn from a multinomial model of ``y`` on ``x``.
+
+    The model is fitted by Newton steps with a standard normal prior, and its
+    coefficients are drawn from the posterior before they are used.
     """
-    ordered = (rows.repartitionByRange(partitions, "imp", "_yhat", "_h")
-                   .sortWithinPartitions("imp", "_yhat", "_h")
-                   .withColumn("_part", F.spark_partition_id()))
-    schema = StructType([*ordered.schema.fields, StructField("_local", LongType())])
-
-    def count_observed(batches):
-        carry: dict = {}
-        for pdf in batches:
-            obs = pdf["_obs"].astype("int64")
-            local = obs.groupby(pdf["imp"]).cumsum()
-            local += pdf["imp"].map(lambda i: carry.get(i, 0)).astype("int64")
-            for imp, v in local.groupby(pdf["imp"]).max().items():
-                carry[imp] = int(v)
-            yield pdf.assign(_local=local)
-
-    local = ordered.mapInPandas(count_observed, schema)
-    local = materialize(local)
-    totals = local.groupBy("_part", "imp").agg(F.sum(F.col("_obs").cast("long")).alias("_t"))
-    w = Window.partitionBy("imp").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", "imp", F.coalesce(F.sum("_t").over(w), F.lit(0)).alias("_off"))
-    # one row per (partition, chain): bounded by the partition count, not the data
-    return (local.join(F.broadcast(offsets), ["_part", "imp"])
-                 .withColumn("_before", F.col("_off") + F.col("_local"))
-                 .drop("_off", "_local", "_part"))
-
-
-def _match(chains: DataFrame, key: str, target: str, yhat: F.Column, donors: int, seed: str,
-           partitions: int) -> DataFrame:
-    """``imp, key, _new``: a donor's observed ``target`` for each missing cell."""
-    rows = chains.select("imp", key, F.col(target).cast("double").alias("_y"),
-                         (~F.col(f"_miss_{target}")).alias("_obs"), yhat.alias("_yhat"),
-                         keyed_uniform(f"{seed}:tie", F.col("imp"), F.col(key)).alias("_h"))
-    numbered = _number_in_order(rows, partitions)
-    observed = numbered.filter("_obs").select("imp", F.col("_before").alias("_pos"),
-                                              F.col("_yhat").alias("_dyhat"), F.col("_y").alias("_new"))
-    missing = numbered.filter(~F.col("_obs")).select("imp", key, "_yhat", "_before")
-    # the donors nearest in prediction are among the `donors` observed rows on each side
-    cand = missing.withColumn("_pos", F.explode(F.sequence(F.col("_before") - (donors - 1),
-                                                           F.col("_before") + donors)))
-    pairs = cand.join(observed, ["imp", "_pos"])
-    w = Window.partitionBy("imp", key).orderBy(F.abs(F.col("_dyhat") - F.col("_yhat")), "_pos")
-    ranked = pairs.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= donors)
-    have = ranked.groupBy("imp", key).agg(F.max("_k").alias("_have"))
-    pick = (F.floor(keyed_uniform(f"{seed}:pick", F.col("imp"), F.col(key)) * F.col("_have")) + 1)
-    return (ranked.join(have, ["imp", key]).filter(F.col("_k") == pick.cast("int"))
-                  .select("imp", key, "_new"))
-
-
-def _fill(chains: DataFrame, key: str, target: str, matched: DataFrame) -> DataFrame:
-    j = chains.join(matched, ["imp", key], "left")
-    return j.withColumn(target, F.when(F.col(f"_miss_{target}"), F.col("_new")).otherwise(F.col(target))
-                        ).drop("_new")
-
-
-def _start(chains: DataFrame, key: str, targets, seed: int, partitions: int) -> DataFrame:
-    """Fill every missing cell with a random observed value of its variable and chain.
-
-    All variables are matched in one pass: each (chain, variable) pair is one
-    matching group of a long frame, and a missing cell takes the observed
-    value nearest a random point in a random order of its group.
+    classes, code = np.unique(y, return_inverse=True)
+    k, d = len(classes) - 1, x.shape[1]
+    if not k:
+        return np.repeat(classes, len(wanted))
+    middle, spread = x.mean(0), np.where(x.std(0) > 0, x.std(0), 1.0)
+    middle[0] = 0.0  # the intercept
+    x, wanted = (x - middle) / spread, (wanted - middle) / spread
+    truth, b = np.eye(k + 1)[code][:, :k], np.zeros((d, k))
+
+    def loss(b: np.ndarray) -> float:
+        return (b ** 2).sum() / 2 - np.log(np.maximum(chances(x, b)[np.arange(len(x)), code], 1e-300)).sum()
+
+    now = loss(b)
+    for _ in range(30):
+        p = chances(x, b)[:, :k]
+        slope = (x.T @ (truth - p) - b).T.ravel()
+        bend = np.eye(k * d)
+        for i in range(k):
+            for j in range(i, k):
+                part = (x * (p[:, i] * ((i == j) - p[:, j]))[:, None]).T @ x
+                bend[i * d:i * d + d, j * d:j * d + d] += part
+                if i != j:
+                    bend[j * d:j * d + d, i * d:i * d + d] += part.T
+        step, size = np.linalg.solve(bend, slope).reshape(k, d).T, 1.0
+        while (after := loss(b + size * step)) > now and size > 1e-6:
+            size /= 2
+        if now - after < 1e-6 * abs(now):
+            break
+        b, now = b + size * step, after
+    b = b + np.linalg.solve(np.linalg.cholesky(bend).T, rng.standard_normal(k * d)).reshape(k, d).T
+    edge = chances(wanted, b).cumsum(1)
+    return classes[np.minimum((edge < rng.random((len(wanted), 1))).sum(1), k)]
+
+
+def completed(rows: pd.DataFrame, numeric: list[str], digits: list[str], factors: list[str], sweeps: int,
+              donors: int, rng: np.random.Generator) -> pd.DataFrame:
+    """``rows`` with all missing cells of ``numeric`` and ``digits`` filled.
+
+    A column without any observed value here takes that of its ``_spare`` column.
     """
-    n = len(targets)
-    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("_t"), F.col(t).alias("_v"),
-                                         F.col(f"_miss_{t}").alias("_miss__v"))
-                                for i, t in enumerate(targets)])).alias("_c")
-    long = chains.select("imp", key, cells).select(
-        (F.col("imp") * n + F.col("_c._t")).cast("int").alias("imp"), key, "_c._v", "_c._miss__v")
-    picked = _match(long, key, "_v", keyed_uniform(f"{seed}:start", F.col("imp"), F.col(key)),
-                    1, f"{seed}:start", partitions).select(F.col("imp").alias("_ci"), key, "_new")
-    wide = picked.groupBy(F.floor(F.col("_ci") / n).cast("int").alias("imp"), key).agg(
-        *[F.max(F.when(F.col("_ci") % n == i, F.col("_new"))).alias(f"_s_{t}") for i, t in enumerate(targets)])
-    j = chains.join(wide, ["imp", key], "left")
-    return j.select(*[F.when(F.col(f"_miss_{c}"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c)
-                      if c in targets else F.col(c) for c in chains.columns])
-
-
-def chained_impute(df: DataFrame, key: str, targets, factors=(), m: int = 5, maxit: int = 5,
-                   seed: int = 500, donors: int = 5, partitions: int | None = None) -> DataFrame:
-    """Impute ``targets`` (numeric) by chained predictive mean matching.
-
-    ``df`` holds one row per ``key``; ``factors`` are complete categorical
-    predictors (nulls become their own level).  Returns the original rows
-    with ``imp = 0`` stacked with ``m`` completed copies ``imp = 1..m``.
-    Starting values are random observed values; each of ``maxit`` sweeps
-    visits the targets in order.
+    rows, flags = rows.copy(), indicators(rows[factors])
+    missing = {c: rows[c].isna().to_numpy() for c in (*numeric, *digits)}
+    for c in (*numeric, *digits):
+        if missing[c].all():
+            rows[c] = rows[f"_spare_{c}"]
+            missing[c][:] = False
+    values = {c: rows[c].to_numpy(float, copy=True) for c in numeric if rows[c].notna().any()}
+    for c, v in values.items():
+        v[missing[c]] = rng.choice(v[~missing[c]], missing[c].sum())
+    for _ in range(sweeps):
+        for c, v in values.items():
+            gaps = missing[c]
+            if gaps.any():
+                x = np.column_stack((flags, *(o for name, o in values.items() if name != c)))
+                fitted, drawn = posterior_draw(x[~gaps], v[~gaps], rng)
+                v[gaps] = matched(x[~gaps] @ fitted, v[~gaps], x[gaps] @ drawn, donors, rng)
+    x = np.column_stack((flags, *values.values()))
+    for c in digits:
+        if missing[c].any():
+            known = rows[c].to_numpy(float, copy=True)
+            known[missing[c]] = drawn_classes(x[~missing[c]], known[~missing[c]], x[missing[c]], rng)
+            rows[c] = known
+    return rows.assign(**values)
+
+
+def chained_impute(df: DataFrame, key: str, numeric: list[str], digits: list[str] = (), factors: list[str] = (),
+                   m: int = 5, sweeps: int = 40, seed: int = 500, donors: int = 5,
+                   shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """``imp, key`` and all imputed columns: the original rows (``imp`` 0) and ``m`` completed sets.
+
+    ``df`` holds one row per ``key``.  ``numeric`` columns become double and are
+    filled by predictive mean matching, ``digits`` become int and are drawn from
+    a multinomial model.  ``factors`` predict; their nulls are a level.
     """
-    targets, factors = list(targets), list(factors)
-    spark = df.sparkSession
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = df.select(key, *[F.col(t).cast("double").alias(t) for t in targets],
-                     *[F.coalesce(F.col(f).cast("string"), F.lit("(missing)")).alias(f) for f in factors])
-    base = base.select("*", *[F.col(t).isNull().alias(f"_miss_{t}") for t in targets])
-    chains = materialize(base.crossJoin(spark.range(1, m + 1).select(F.col("id").cast("int").alias("imp"))))
-    chains = materialize(_start(chains, key, targets, seed, partitions))
-    _, factor_exprs = _design_columns(base, [], factors)
-    for sweep in range(1, maxit + 1):
-        for ti, t in enumerate(targets):
-            others = [c for c in targets if c != t]
-            exprs = [F.lit(1.0)] + [F.col(c) for c in others] + factor_exprs[1:]
-            eq = _normal_equations(chains, t, exprs)
-            est, drawn = {}, {}
-            for imp, (xx, xy, yy, n) in eq.items():
-                rng = np.random.default_rng([seed, sweep, ti, imp])
-                est[imp], drawn[imp] = _draw(xx, xy, yy, n, rng)
-            yhat = F.when(F.col(f"_miss_{t}"), _by_chain(drawn, exprs)).otherwise(_by_chain(est, exprs))
-            matched = _match(chains, key, t, yhat, donors, f"{seed}:{sweep}:{t}", partitions)
-            chains = materialize(_fill(chains, key, t, matched))
-    original = base.withColumn("imp", F.lit(0))
-    cols = ["imp", key, *targets, *factors]
-    return original.select(*cols).unionByName(chains.select(*cols))
-
-
-def imputation_diagnostics(stacked: DataFrame, targets) -> DataFrame:
-    """Per completed set and variable: remaining nulls, mean, SD and their drift
-    from the original (``imp = 0``), with the sets ranked by total drift.
-
-    The drift score of a set is the sum over variables of the absolute mean
-    and SD changes, each divided by the original SD; rank 1 drifts least.
+    numeric, digits, factors = list(numeric), list(digits), list(factors)
+    base = materialize(df.select(
+        key, *[F.col(c).cast("double").alias(c) for c in numeric], *[F.col(c).cast("int").alias(c) for c in digits],
+        *[F.coalesce(F.col(f).cast("string"), F.lit(NO_VALUE)).alias(f) for f in factors]))
+    shards = max(-(-base.count() // shard_rows), 1)
+    spare = base.agg(*[F.min(c).alias(f"_spare_{c}") for c in (*numeric, *digits)])
+    copies = (base.crossJoin(F.broadcast(spare))  # one row
+              .withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), key), F.lit(shards)))
+              .withColumn("imp", F.explode(F.sequence(F.lit(1), F.lit(m)))))
+    columns = ["imp", key, *numeric, *digits]
+
+    def complete(shard: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rng = np.random.default_rng([seed, *map(int, shard)])
+        rows = rows.sort_values(key, ignore_index=True)
+        return completed(rows, numeric, digits, factors, sweeps, donors, rng)[columns]
+
+    original = base.withColumn("imp", F.lit(0)).select(columns)
+    # more partitions than groups, so that few groups wait for one another
+    filled = (copies.repartition(min(8 * m * shards, 20_000), "imp", "_shard").groupBy("imp", "_shard")
+              .applyInPandas(complete, original.schema))
+    return materialize(original.unionByName(filled))
+
+
+def imputation_diagnostics(stacked: DataFrame, numeric: list[str]) -> DataFrame:
+    """Nulls left, mean, SD and drift from the original per set and column, with the sets ranked.
+
+    Drift is the absolute change of mean and SD over the original SD.  Rank 1
+    has the smallest sum of drifts; the original (``imp`` 0) has no rank.
     """
-    long = stacked.select("imp", *targets).unpivot(["imp"], list(targets), "variable", "value")
-    s = long.groupBy("imp", "variable").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
-    orig = s.filter(F.col("imp") == 0).select("variable", F.col("mean").alias("_m0"), F.col("sd").alias("_s0"))
-    j = s.join(F.broadcast(orig), "variable")
-    j = j.select("imp", "variable", "n", "nulls", "mean", "sd",
-                 (F.col("mean") - F.col("_m0")).alias("mean_drift"),
-                 (F.col("sd") - F.col("_s0")).alias("sd_drift"),
-                 ((F.abs(F.col("mean") - F.col("_m0")) + F.abs(F.col("sd") - F.col("_s0")))
-                  / F.col("_s0")).alias("_score"))
-    score = j.filter(F.col("imp") > 0).groupBy("imp").agg(F.sum("_score").alias("drift_score"))
-    ranked = score.select("imp", "drift_score",
-                          F.rank().over(Window.orderBy("drift_score", "imp")).alias("set_rank"))
-    # one row per completed set: a handful of rows in the ranking window
-    return j.drop("_score").join(F.broadcast(ranked), "imp", "left")
+    found = stacked.unpivot(["imp"], list(numeric), "variable", "value").groupBy("imp", "variable").agg(
+        F.count_if(F.col("value").isNull()).alias("nulls"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("sd"))
+    found = materialize(found)  # one row per set and column
+    first = found.where("imp = 0").select("variable", F.col("mean").alias("_mean"), F.col("sd").alias("_sd"))
+    moved = F.abs(F.col("mean") - F.col("_mean")) + F.abs(F.col("sd") - F.col("_sd"))
+    found = found.join(F.broadcast(first), "variable").withColumn("drift", F.try_divide(moved, F.col("_sd")))
+    ranks = (found.where("imp > 0").groupBy("imp").agg(F.sum(F.coalesce("drift", F.lit(0.0))).alias("_total"))
+             .select("imp", F.row_number().over(Window.orderBy("_total", "imp")).alias("set_rank")))
+    return found.join(F.broadcast(ranks), "imp", "left").select(
+        "imp", "variable", "nulls", "mean", "sd", "drift", "set_rank")

@@ -12,17 +12,20 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagekit.functions.clinical import gcs_severity, vital_deviations
+from triagekit.functions.clinical import gcs_severity, vital_deviations, vital_flags
 from triagekit.functions.numeric import keyed_uniform
+from triagekit.operators import mice
 from triagekit.operators import models as M
 from triagekit.operators import sampling as Sa
 from triagekit.operators import woe as W
+from triagekit.operators.normalize import alcohol_drug_table
 from triagekit.operators.ranking import keyed_rank
+from triagekit.operators.scoring import leading_digit
 from triagekit.plans.reports import incident_frame
 from triagekit.plans.scores import card_frame
 from triagekit.sources.sinks import write_table
 from triagekit.session import materialize
-from triagekit.sources.tables import rurality
+from triagekit.sources.tables import registry, rurality
 
 CATEGORICAL = ("age_band", "gender", "vehicle_accident", "gcs_eye", "gcs_verbal", "gcs_motor")
 NUMERIC = ("sbp", "respiration", "pulse", "oximetry")
@@ -454,7 +457,6 @@ def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     distances those of its nearest station; the stay is its longest and the
     hour its earliest.
     """
-    from triagekit.functions.clinical import vital_flags
     from triagekit.plans import features
     drives = features.drive_estimate(spark, tables_dir).where("ground_minutes is not null").groupBy("incident_id").agg(
         F.min(F.struct("ground_minutes", "drive_miles", "miles", "facility")).alias("drive"))
@@ -484,42 +486,56 @@ def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Multiple imputation -----------------------------------------------------------
 
-#: Vitals and coma-scale parts completed by chained equations, in visiting order.
-MICE_TARGETS = ("sbp", "respiration", "pulse", "oximetry", "gcs_eye", "gcs_verbal", "gcs_motor")
-#: Complete predictors in every equation (a null is its own level).
-MICE_FACTORS = ("mode", "age_band", "vehicle_accident", "gender", "rapid", "helicopter")
+#: Coma-scale parts, which are imputed but predict nothing.
+COMA_PARTS = ("gcs_eye", "gcs_verbal", "gcs_motor")
+#: Predictors of every imputation model besides the vitals; a null is a level of its own.
+IMPUTATION_FACTORS = ("transport", "age_band", "vehicle_accident", "gender", "alcohol", "drug", "ed_death",
+                      "rapid", "helicopter")
 #: Recorded values treated as errors and cleared before imputation.
 VITAL_OUTLIERS = {"respiration": 120, "pulse": 273}
 
 
-def mice_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per incident: vitals with known outliers cleared, coma-scale parts as
-    their numeric codes, and the complete predictors."""
-    from triagekit.operators.scoring import leading_digit
-    f = incident_frame(spark, tables_dir)
+def imputation_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per incident: vitals without known errors, coma-scale digits and the predictors."""
+    frame = incident_frame(spark, tables_dir)
+    rows = registry(spark, tables_dir)
+    screens = alcohol_drug_table(rows).groupBy("incident_id").agg(F.max("alcohol").alias("alcohol"),
+                                                                  F.max("drug").alias("drug"))
+    deaths = rows.groupBy("incident_id").agg(F.max("ed_death").alias("ed_death"))
     vitals = [F.when(F.col(c) != VITAL_OUTLIERS[c], F.col(c)).alias(c) if c in VITAL_OUTLIERS else F.col(c)
               for c in NUMERIC]
-    gcs = [leading_digit(F.col(c)).cast("double").alias(c) for c in ("gcs_eye", "gcs_verbal", "gcs_motor")]
-    return f.select("incident_id", *vitals, *gcs, *MICE_FACTORS)
+    return (frame.select("incident_id", *vitals, *[leading_digit(F.col(c)).cast("int").alias(c) for c in COMA_PARTS],
+                         *[c for c in IMPUTATION_FACTORS if c in frame.columns])
+            .join(screens, "incident_id", "left").join(deaths, "incident_id", "left")
+            .na.fill("No", ["alcohol", "drug"]))
 
 
-def impute_vitals_mice(spark: SparkSession, tables_dir: str, m: int = 5, maxit: int = 5,
+def impute_vitals_mice(spark: SparkSession, tables_dir: str, m: int = 5, sweeps: int = 40,
                        seed: int = 500) -> DataFrame:
-    """Five completed sets of the vitals and coma-scale parts by chained predictive
-    mean matching, stacked under the original rows (``imp = 0``).
+    """Five completed sets of the vitals and coma-scale parts, stacked under the original rows (``imp`` 0).
 
-    ``maxit`` sweeps per chain; each sweep costs one aggregation and one
-    matching pass per variable, so raise it (40 for a long burn-in) when the
-    chains have not settled by the diagnostics.
+    Vitals are filled by chained predictive mean matching with five donors,
+    coma-scale parts by draws from a multinomial model.
     """
-    from triagekit.operators.mice import chained_impute
-    return chained_impute(mice_frame(spark, tables_dir), "incident_id", MICE_TARGETS, MICE_FACTORS,
-                          m=m, maxit=maxit, seed=seed)
+    return mice.chained_impute(imputation_frame(spark, tables_dir), "incident_id", NUMERIC, COMA_PARTS,
+                               IMPUTATION_FACTORS, m=m, sweeps=sweeps, seed=seed)
+
+
+def imputation_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remaining nulls and drift of mean and SD of each vital in every imputed set; rank 1 drifts least."""
+    return mice.imputation_diagnostics(impute_vitals_mice(spark, tables_dir), NUMERIC)
 
 
-def imputation_diagnostics(spark: SparkSession, tables_dir: str, m: int = 5, maxit: int = 5,
-                           seed: int = 500) -> DataFrame:
-    """Remaining nulls and the drift of mean and SD per completed set and variable,
-    with the sets ranked from least to most drift."""
-    from triagekit.operators.mice import imputation_diagnostics as diagnose
-    return diagnose(impute_vitals_mice(spark, tables_dir, m, maxit, seed), MICE_TARGETS)
+def imputed_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store vitals, range flags and deviations for every completed set, with the outcome labels.
+
+    Sets stay apart as partitions of the table, so a model reads only the one it trains on.
+    """
+    sets = impute_vitals_mice(spark, tables_dir).where("imp > 0").select("imp", "incident_id", *NUMERIC)
+    people = incident_frame(spark, tables_dir).select(
+        "incident_id", "age_value", "age_units", "age_years", "rapid", "helicopter")
+    args = (*NUMERIC, F.col("age_value"), F.col("age_units"), F.col("age_years"))
+    out = sets.join(people, "incident_id").select(
+        "imp", "incident_id", *NUMERIC, *[v.alias(k) for k, v in vital_flags(*args).items()],
+        *[v.alias(k) for k, v in vital_deviations(*args).items()], "rapid", "helicopter")
+    return write_table(out, "imputed_features", partition_by=["imp"]).select(out.columns)
