@@ -1,7 +1,6 @@
 import math
 
 from triagekit.operators import stats
-from triagekit.operators.models import profile_bound
 from triagekit.operators.normalize import PATIENT_COLUMNS, patient_table
 
 
@@ -24,13 +23,6 @@ def test_numbers_beyond_six_digits_are_compared_exactly():
     assert _norm(5) == _norm(5.0)
 
 
-def test_profile_bound_finds_the_crossing_or_infinity():
-    assert abs(profile_bound(lambda b: (b - 2) ** 2, 2.0, 1.5, 1.92) - (2 + 1.92 ** 0.5)) < 1e-3
-    assert abs(profile_bound(lambda b: (b - 2) ** 2, 2.0, -0.5, 1.92) - (2 - 1.92 ** 0.5)) < 1e-3
-    assert abs(profile_bound(lambda b: math.exp(-b), 20.0, -1e5, 1.92) + math.log(1.92)) < 1e-3
-    assert profile_bound(lambda b: math.exp(-20) - math.exp(-b), 20.0, 1e5, 1.92) == math.inf
-
-
 def test_patient_record_is_one_whole_row(spark):
     other = {c: None for c in PATIENT_COLUMNS}
     rows = [other | {"incident_id": 1, "age": "3", "age_units": "Years", "agency": "B"},

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagekit.functions.numeric import keyed_normal, keyed_uniform
+from triagekit.operators.likelihood import LogisticModels
 
 
 def levels(df: DataFrame, column: str) -> list:
@@ -74,7 +75,7 @@ def assemble(df: DataFrame, columns, out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol=out, handleInvalid="skip").transform(df)
 
 
-def glm(df: DataFrame, terms, offset: str | None = None, max_iter: int = 25, weight: str | None = None):
+def glm(df: DataFrame, terms, max_iter: int = 25, weight: str | None = None):
     """Binomial GLM with logit link and intercept, fitted by IRLS in MLlib.
 
     Stops after 25 iterations or when the coefficients move less than 1e-8,
@@ -85,8 +86,6 @@ def glm(df: DataFrame, terms, offset: str | None = None, max_iter: int = 25, wei
         df.withColumn("features", array_to_vector(F.array().cast("array<double>")))
     g = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="label_num",
                                     featuresCol="features", maxIter=max_iter, tol=1e-8, regParam=0.0)
-    if offset:
-        g = g.setOffsetCol(offset)
     if weight:
         g = g.setWeightCol(weight)
     return g.fit(x)
@@ -106,11 +105,6 @@ def glm_table(model, terms) -> list[tuple]:
     return rows[-1:] + rows[:-1]
 
 
-def log_likelihood(model) -> float:
-    """Binomial log-likelihood of a fitted GLM (0/1 outcomes: -deviance / 2)."""
-    return -model.summary.deviance / 2.0
-
-
 def stepwise_backward(design: Design, parallelism: int = 8):
     """Backward elimination by AIC; a predictor leaves with all its indicator terms.
 
@@ -141,89 +135,15 @@ def stepwise_backward(design: Design, parallelism: int = 8):
     return [(v, v not in left, left.get(v)) for v in variables]
 
 
-def profile_bound(drop, start: float, wald: float, target: float, tol: float = 1e-4,
-                  max_steps: int = 60) -> float:
-    """Where ``drop`` passes ``target`` on the side of ``start`` that ``wald`` points to.
-
-    ``drop`` is 0 at ``start`` and grows away from it.  Steps widen until they
-    pass the target; the bound is infinite when the drop levels off below
-    it, further out than the Wald bound.  The crossing is then closed in on by
-    halving while the outer end is far above the target, and by the secant
-    method with half the weight for an end that stays put.
-    """
-    step = math.copysign(min(abs(wald), 1.0), wald)
-    inner, f_inner = start, -target
-    outer, f_outer = start + step, drop(start + step) - target
-    while f_outer < -tol:
-        if abs(outer - start) >= abs(wald) and f_outer - f_inner < tol:
-            return math.copysign(math.inf, wald)
-        step *= 4
-        inner, f_inner = outer, f_outer
-        outer, f_outer = start + step, drop(start + step) - target
-    if f_outer <= tol:
-        return outer
-    last = 0
-    for _ in range(max_steps):
-        if f_outer > 10 * target:
-            x = (inner + outer) / 2
-        else:
-            x = outer - f_outer * (outer - inner) / (f_outer - f_inner)
-        f = drop(x) - target
-        if abs(f) <= tol:
-            return x
-        if f < 0:
-            inner, f_inner = x, f
-            f_outer, last = (f_outer / 2 if last < 0 else f_outer), -1
-        else:
-            outer, f_outer = x, f
-            f_inner, last = (f_inner / 2 if last > 0 else f_inner), 1
-    raise RuntimeError(f"the profile bound near {outer} did not settle in {max_steps} steps")
-
-
-def profile_interval(design: Design, full, z2: float = 3.841459, parallelism: int = 8) -> list[tuple]:
+def profile_interval(design: Design, z2: float = 3.841459) -> list[tuple]:
     """Profile-likelihood interval of every coefficient: where the constrained
     maximum log-likelihood is ``z2 / 2`` below the overall maximum.
 
-    The coefficient is held at ``b`` through an offset; the other terms are
-    refitted.  All bounds are searched concurrently; a side on which the
-    likelihood never falls that far has an infinite bound.
+    A side on which the likelihood never falls that far has an infinite bound.
     """
-    df, terms = design.frame, design.terms
-    col = dict(zip(design.terms, design.columns))
-    ll_max = log_likelihood(full)
-    rows = glm_table(full, terms)
-    est = {r[0]: (r[1], r[2]) for r in rows}
-
-    def drop(term, b):
-        if term == "(Intercept)":
-            d = df.withColumn("_off", F.lit(b))
-            m = _glm_no_intercept(d, design.columns, "_off")
-        else:
-            others = [col[t] for t in terms if t != term]
-            d = df.withColumn("_off", F.col(col[term]) * F.lit(b))
-            m = glm(d, others, offset="_off")
-        return ll_max - log_likelihood(m)
-
-    def bound(args):
-        term, sign = args
-        b0, se = est[term]
-        return term, sign, profile_bound(lambda b: drop(term, b), b0, sign * math.sqrt(z2) * se, z2 / 2)
-
-    jobs = [(r[0], s) for r in rows for s in (-1, 1)]
-    with ThreadPoolExecutor(parallelism) as pool:
-        res = list(pool.map(bound, jobs))
-    out = {}
-    for term, sign, x in res:
-        out.setdefault(term, [None, None])[0 if sign < 0 else 1] = x
-    return [(t, v[0], v[1]) for t, v in out.items()]
-
-
-def _glm_no_intercept(df, terms, offset):
-    x = VectorAssembler(inputCols=list(terms), outputCol="features").transform(df)
-    g = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="label_num",
-                                    featuresCol="features", maxIter=25, tol=1e-8, regParam=0.0,
-                                    fitIntercept=False, offsetCol=offset)
-    return g.fit(x)
+    models = LogisticModels(design.frame, design.columns)
+    bounds = models.profile_bounds(models.fit()[0], z2 / 2)
+    return [(term, *found) for term, found in zip(["(Intercept)", *design.terms], bounds)]
 
 
 def auc(predictions: DataFrame, score: str = "probability_1") -> float:

@@ -63,9 +63,7 @@ def stepwise_aic_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def glm_profile_confint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile-likelihood 95 percent intervals of the logistic coefficients."""
-    d = _design(spark, tables_dir)
-    full = M.glm(d.frame, d.columns)
-    return _rows(spark, M.profile_interval(d, full), "term string, ci_low double, ci_high double")
+    return _rows(spark, M.profile_interval(_design(spark, tables_dir)), "term string, ci_low double, ci_high double")
 
 
 # Resampling -----------------------------------------------------------------
