@@ -32,9 +32,12 @@ def age_features(rows: DataFrame) -> DataFrame:
                     age_band(years).alias("age_band"))
 
 
-def gcs_components(rows: DataFrame) -> DataFrame:
-    """Numeric coma-scale parts, total, derived total and mismatch flag per reading."""
-    t = rows.select("incident_id", "gcs_eye_text", "gcs_verbal_text", "gcs_motor_text",
+def gcs_components(rows: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Numeric coma-scale parts, total, derived total and mismatch flag per reading.
+
+    Readings that differ in the columns ``also`` stay apart.
+    """
+    t = rows.select("incident_id", *also, "gcs_eye_text", "gcs_verbal_text", "gcs_motor_text",
                     "gcs_total").distinct()
     eye, verbal, motor = (to_int(first_token(c)) for c in
                           ("gcs_eye_text", "gcs_verbal_text", "gcs_motor_text"))
