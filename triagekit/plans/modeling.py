@@ -20,10 +20,11 @@ from triagekit.operators import sampling as Sa
 from triagekit.operators import woe as W
 from triagekit.operators.normalize import alcohol_drug_table
 from triagekit.operators.ranking import keyed_rank
+from triagekit.operators.scorecard import apply_scorecard, learn_scorecard, separation
 from triagekit.operators.scoring import leading_digit
 from triagekit.plans.reports import incident_frame
 from triagekit.plans.scores import card_frame
-from triagekit.sources.sinks import write_table
+from triagekit.sources.sinks import read_stored, write_table
 from triagekit.session import materialize
 from triagekit.sources.tables import registry, rurality
 
@@ -372,6 +373,24 @@ def scorecard_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return card
 
 
+#: Predictors of the stored scorecard.
+CARD_NUMERIC = ("oximetry", "sbp", "pulse")
+CARD_CATEGORICAL = ("age_band", "gender", "vehicle_accident", "gcs_motor", "gcs_verbal")
+
+
+def scorecard_holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all incidents with a scorecard learned on the training incidents, saved and read back.
+
+    Stores the model with its points as ``scorecard_model`` and its accuracy,
+    AUC, KS and Gini on held-out incidents as ``scorecard_holdout_report``.
+    """
+    incidents = _woe_train(spark, tables_dir)
+    write_table(learn_scorecard(incidents.where("is_train"), CARD_NUMERIC, CARD_CATEGORICAL, "rapid"), "scorecard_model")
+    scored = apply_scorecard(incidents, read_stored(spark, "scorecard_model"))
+    write_table(separation(scored.where("not is_train"), "rapid"), "scorecard_holdout_report")
+    return scored.select("incident_id", "is_train", "rapid", "logit", "probability", "score", "points")
+
+
 def score_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unrounded score of each test incident from the logit, and each variable's share."""
     s = _woe_train(spark, tables_dir)
