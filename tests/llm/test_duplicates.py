@@ -61,6 +61,34 @@ def test_jaccard_groups_equal_comparing_all_pairs(spark):
     assert got == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
+def test_near_misses_of_a_large_group_keep_their_links(spark):
+    r = random.Random(8)
+    word = lambda: "w%d" % r.randint(0, 5000)
+    base = [word() for _ in range(90)]
+    rows = []
+    # made up for the test: copies of one text with up to eight changed words, many of them just below the threshold
+    for k in range(150):
+        copy = list(base)
+        for _ in range(r.randint(0, 8)):
+            copy[r.randrange(len(copy))] = word()
+        rows.append((k, " ".join(copy)))
+        if k % 10 == 0:
+            copy[r.randrange(len(copy))] = word()
+            rows.append((1000 + k, " ".join(copy)))
+    rows.append((1000, rows[30][1]))
+    sets = {}
+    for i, text in rows:
+        words = text.split()
+        sets.setdefault(i, []).append({tuple(words[k:k + 5]) for k in range(len(words) - 4)})
+    alike = lambda x, y: 100 * len(x & y) >= 75 * len(x | y)
+    links = [(a, b) for a in sets for b in sets if a < b and any(alike(x, y) for x in sets[a] for y in sets[b])]
+    want = smallest_reachable(sets, links)
+    got = {x.doc_id: x.component_id for x in shingle_join.similar_documents(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == want
+    assert len(set(want.values())) > 5
+
+
 def test_removed_passages_equal_checking_every_window(spark):
     rows, first = made_up_documents(5), {}
     words = {i: (text or "").split() for i, text in rows}

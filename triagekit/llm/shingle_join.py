@@ -7,9 +7,13 @@ verified.  Every order puts tokens that many documents hold last, so prefixes
 consist of rare tokens wherever a document has any.
 
 Large groups of copies would still meet in all their tokens.  Equal sets are
-therefore joined into one document first, and near-copies are linked to up
-to three documents that share their first token under several orders.  The full join
-then looks only for links between the groups formed that way.
+therefore joined into one document first.  Every document that shares its first
+token under several orders with others is then compared with one hub, the
+document among them that resembles most others.  Documents with the same hub are
+compared by what sets them apart from it: two sets differ from each other exactly
+where one of them, but not both, differs from the hub.  So near misses of a large
+group meet few of its members.  The join over whole sets looks for links between
+documents of different hubs.
 """
 
 from __future__ import annotations
@@ -27,8 +31,8 @@ from triagekit.llm.words import run_hashes, scrambled, word_hashes
 
 SHINGLE = 5
 PERCENT = 75
-#: Orders whose first tokens gather near-copies, and how many a pair must share.
-FIRSTS, SHARED_FIRSTS = 8, 3
+#: Orders whose first tokens gather near-copies, and how many a document must share with its hub.
+FIRSTS, SHARED_FIRSTS = 16, 4
 #: Most frequent tokens that all orders put last; any number gives the same links.
 COMMON_TOKENS = 300_000
 
@@ -44,7 +48,7 @@ def shingles(text: str, size: int = SHINGLE) -> np.ndarray:
 
 
 def prefix(tokens: np.ndarray, order: int, common: np.ndarray, rank: np.ndarray, percent: int) -> np.ndarray:
-    """The tokens of which a similar set must share one, under the given order.
+    """The tokens of which a similar set must share one, first ones first under the given order.
 
     ``common`` holds frequent tokens, sorted, and ``rank`` their order by count.
     """
@@ -57,7 +61,18 @@ def prefix(tokens: np.ndarray, order: int, common: np.ndarray, rank: np.ndarray,
         place[known] = rank[at[known]] + np.uint64(1 << 63)
     n = len(tokens)
     size = n - -(-n * percent // 100) + 1
-    return tokens[np.argpartition(place, size - 1)[:size]]
+    chosen = np.argpartition(place, size - 1)[:size]
+    return tokens[chosen[np.argsort(place[chosen])]]
+
+
+def first_tokens(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """The least number of every set under each of ``FIRSTS`` scramblings; none for an empty set."""
+    filled = [s for s in sets if len(s)]
+    if not filled:
+        return [np.empty(0, np.int64)] * len(sets)
+    tokens, starts = np.concatenate(filled), np.cumsum([0] + [len(s) for s in filled[:-1]])
+    least = iter(np.stack([np.minimum.reduceat(scrambled(tokens, k), starts) for k in range(FIRSTS)], 1).view(np.int64))
+    return [next(least) if len(s) else np.empty(0, np.int64) for s in sets]
 
 
 def profiles(docs: DataFrame) -> DataFrame:
@@ -76,14 +91,12 @@ def profiles(docs: DataFrame) -> DataFrame:
             sets = [shingles(t) for t in batch["text"].to_pylist()]
             if not sets:
                 continue
-            firsts = [[s[scrambled(s, k).argmin()].view(np.int64) for k in range(FIRSTS)] if len(s) else []
-                      for s in sets]
             often, times = np.unique(np.concatenate(sets), return_counts=True)
             often, times = often[times > 2].view(np.int64), times[times > 2]
             rest = [None] * (len(sets) - 1)
             yield pa.record_batch(
                 [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([xxh3_128_digest(s.tobytes()) for s in sets]), pa.array(firsts, schema.field(3).type),
+                 pa.array([xxh3_128_digest(s.tobytes()) for s in sets]), pa.array(first_tokens(sets), schema.field(3).type),
                  pa.array([often, *rest], schema.field(4).type), pa.array([times, *rest], schema.field(5).type)],
                 schema=schema)
 
@@ -145,42 +158,111 @@ def verified(pairs: DataFrame, docs: DataFrame, common: Common, percent: int) ->
             .select("a", "b", "x", "y").mapInArrow(check, "a long, b long"))
 
 
-def near_copies(single: DataFrame, docs: DataFrame, common: Common, percent: int) -> DataFrame:
-    """Links from documents to up to three others that share several first tokens."""
-    firsts = single.select("doc_id", F.posexplode("firsts").alias("order", "token"))
-    ends = (firsts.groupBy("order", "token")
-            .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                 F.min_by("doc_id", F.xxhash64("doc_id")).alias("any")).where("low < high"))
-    pairs = (firsts.join(ends, ["order", "token"]).select("doc_id", F.explode(F.array_distinct(F.array("low", "high", "any"))).alias("b"))
-             .where("doc_id <> b").groupBy(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b"))
-             .count().where(F.col("count") >= SHARED_FIRSTS))
-    return stored(verified(stored(pairs.select("a", "b")), docs, common, percent))
+def hubs(single: DataFrame) -> DataFrame:
+    """``doc_id, hub``: the document that shares most first tokens with this one.
+
+    Only documents that share enough of them with another have a row.  Among the
+    holders of a first token, the one whose first tokens are held most often counts.
+    """
+    firsts = single.select("doc_id", F.explode("firsts").alias("token"))
+    held = firsts.groupBy("token").count().where("count > 1")
+    firsts = stored(firsts.join(held, "token"))
+    ranked = stored(firsts.join(firsts.groupBy("doc_id").agg(F.sum("count").alias("weight")), "doc_id"))
+    heads = ranked.groupBy("token").agg(F.max(F.struct("weight", -F.col("doc_id"))).alias("head"))
+    votes = (ranked.join(heads, "token").groupBy("doc_id", "head").agg(F.count("*").alias("votes"))
+             .where(F.col("votes") >= SHARED_FIRSTS))
+    return stored(votes.groupBy("doc_id").agg(F.max(F.struct("votes", "head")).alias("best"))
+                  .select("doc_id", (-F.col("best.head.col2")).alias("hub")))
+
+
+def differences(chosen: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """How every document differs from its hub: ``doc_id, hub, hub_set, linked, n, apart, reach``.
+
+    ``apart`` lists the tokens that only one of the two holds, those foreign to the
+    hub first.  A document with the same hub that links with this one, while one
+    of both does not link with the hub, shares one of the first ``reach`` of them.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh3_64_digest
+        for batch in batches:
+            rows = []
+            for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist()):
+                own, hub = shingles(x), shingles(y)
+                new, gone = np.setdiff1d(own, hub, True), np.setdiff1d(hub, own, True)
+                n, apart = len(own), len(new) + len(gone)
+                linked = (100 + percent) * apart <= (100 - percent) * (n + len(hub))
+                if linked:
+                    reach = apart - percent * apart // (100 + percent)
+                else:
+                    reach = min(apart, (100 - percent) * n // percent + 1)
+                rows.append((xxh3_64_digest(hub.tobytes()), linked, n,
+                             np.concatenate((new, gone)).view(np.int64), reach))
+            columns = zip(*rows) if rows else [[]] * 5
+            kinds = pa.binary(), pa.bool_(), pa.int64(), pa.list_(pa.int64()), pa.int64()
+            yield pa.record_batch([batch["doc_id"], batch["hub"], *map(pa.array, map(list, columns), kinds)],
+                                  names=["doc_id", "hub", "hub_set", "linked", "n", "apart", "reach"])
+
+    pairs = chosen.where("doc_id <> hub")
+    ids = pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
+    found = stored(docs.join(ids, "doc_id", "left_semi"))
+    return stored(pairs.join(found.withColumnRenamed("text", "x"), "doc_id").join(found.toDF("hub", "y"), "hub")
+                  .select("doc_id", "hub", "x", "y")
+                  .mapInArrow(compare, "doc_id long, hub long, hub_set binary, linked boolean, n long, "
+                                       "apart array<long>, reach long"))
+
+
+def links_around_hubs(apart: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of the same hub of which one does not link with the hub."""
+    known = (apart.join(families, "doc_id", "left")
+             .withColumn("family", F.coalesce("family", "doc_id")))
+    missed = known.where("not linked").select("hub_set").distinct()
+    known = stored(known.join(missed, "hub_set", "left_semi").withColumn("row", F.xxhash64("doc_id", "apart")))
+    tokens = known.select("hub_set", "row", "family", "linked", "n", F.size("apart").alias("size"),
+                          F.posexplode(F.slice("apart", F.lit(1), F.col("reach").cast("int"))).alias("place", "token"))
+
+    def needed(n_x: str, n_y: str, size_x: str, size_y: str) -> Column:
+        """Twice the number of differences from the hub that two similar sets share."""
+        return (F.col(size_x) + F.col(size_y)
+                - F.floor((100 - percent) * (F.col(n_x) + F.col(n_y)) / (100 + percent)))
+
+    x = tokens.where("not linked").toDF("hub_set", "a", "family_x", "linked_x", "n_x", "size_x", "place_x", "token")
+    y = tokens.toDF("hub_set", "b", "family_y", "linked_y", "n_y", "size_y", "place_y", "token")
+    # the first difference that both share leaves room for all others
+    room = F.least(F.col("size_x") - F.col("place_x"), F.col("size_y") - F.col("place_y"))
+    pairs = stored(x.join(y, ["hub_set", "token"])
+                   .where((F.col("family_x") != F.col("family_y")) & (F.col("linked_y") | (F.col("a") < F.col("b")))
+                          & (2 * room >= needed("n_x", "n_y", "size_x", "size_y")))
+                   .select("a", "b").distinct())
+    rows = known.select("row", "doc_id", "n", "apart")
+    return stored(pairs.join(rows.toDF("a", "doc_x", "n_x", "x"), "a").join(rows.toDF("b", "doc_y", "n_y", "y"), "b")
+                  .withColumns({"size_x": F.size("x"), "size_y": F.size("y")})
+                  .where(2 * F.size(F.array_intersect("x", "y")) >= needed("n_x", "n_y", "size_x", "size_y"))
+                  .select(F.col("doc_x").alias("a"), F.col("doc_y").alias("b")))
 
 
 def links_between(single: DataFrame, docs: DataFrame, common: Common, percent: int) -> DataFrame:
-    """All links between documents of different ``family``."""
+    """All links between documents of different ``family`` and different ``hub``."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t) for t in batch["text"].to_pylist()]
-            yield pa.record_batch([batch["doc_id"], pa.array(
+            yield pa.record_batch([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(
                 [prefix(s, 0, *common, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                names=["doc_id", "tokens"])
+                names=["doc_id", "n", "tokens"])
 
-    found = stored(docs.mapInArrow(prefixes, "doc_id long, tokens array<long>"))
-    entries = found.select("doc_id", F.explode("tokens").alias("token"))
+    found = stored(docs.mapInArrow(prefixes, "doc_id long, n long, tokens array<long>"))
+    entries = found.select("doc_id", "n", F.posexplode("tokens").alias("place", "token"))
     repeated = stored(entries.groupBy("token").count().where("count > 1").select("token"))
-    entries = stored(entries.join(repeated, "token").join(single.select("doc_id", "family", "n_shingles"), "doc_id"))
+    entries = stored(entries.join(repeated, "token").join(single.select("doc_id", "family", "hub").distinct(), "doc_id"))
     mixed = (entries.groupBy("token").agg(F.min("family").alias("low"), F.max("family").alias("high"))
              .where("low < high").select("token"))
     entries = stored(entries.join(mixed, "token"))
     a, b = entries.alias("a"), entries.alias("b")
-    near = [F.col(f"{x}.n_shingles") * 100 >= F.col(f"{y}.n_shingles") * percent for x, y in ("ab", "ba")]
+    # the first token that both share leaves room for all others
+    room = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     pairs = stored(a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.family") < F.col("b.family"))
-                          & near[0] & near[1])
-                   .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-                   .agg(F.count("*").alias("shared"), F.first("a.n_shingles").alias("n_a"),
-                        F.first("b.n_shingles").alias("n_b"))
-                   .where(enough_shared(F.col("shared"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b"))
+                          & (F.col("a.hub") != F.col("b.hub"))
+                          & ((100 + percent) * room >= percent * (F.col("a.n") + F.col("b.n"))))
+                   .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
     return stored(verified(pairs, docs, common, percent))
 
 
@@ -193,17 +275,23 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     docs = texts(docs)
     described = stored(profiles(docs))
-    sets = described.select("doc_id", "n_shingles", "set_key", "firsts").where("n_shingles > 0")
+    sets = described.select("doc_id", "set_key", "firsts").where("n_shingles > 0")
     owners = sets.groupBy("set_key").agg(F.min("doc_id").alias("owner"))
     copies = stored(sets.select("doc_id", "set_key").join(owners, "set_key").where("doc_id <> owner")
-                    .select(F.col("doc_id").alias("a"), F.col("owner").alias("b")))
-    single = stored(sets.join(copies.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_anti")
+                    .select(F.col("doc_id").alias("a"), F.col("owner").alias("b"), "set_key"))
+    single = stored(sets.join(copies.select(F.col("a").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_anti")
                     .dropDuplicates(["doc_id", "set_key"]))
+    copies = copies.select("a", "b")
     common = common_tokens(described)
-    near = near_copies(single, docs, common, percent)
+    chosen = hubs(single)
+    apart = differences(chosen, docs, percent)
+    near = apart.where("linked").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    around = links_around_hubs(apart, components(near).toDF("doc_id", "family"), percent)
+    near = near.union(around)
     families = components(near).toDF("doc_id", "family")
-    single = stored(single.join(families, "doc_id", "left")
-                    .select("doc_id", "n_shingles", F.coalesce("family", "doc_id").alias("family")))
+    single = stored(single.select("doc_id").distinct().join(families, "doc_id", "left").join(chosen, "doc_id", "left")
+                    .select("doc_id", F.coalesce("family", "doc_id").alias("family"),
+                            F.coalesce("hub", "doc_id").alias("hub")))
     far = links_between(single, docs, common, percent)
     groups = components(copies.union(near).union(far)).toDF("doc_id", "component_id")
     return (described.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
