@@ -75,3 +75,13 @@ def test_jobs_without_fixed_output_run(spark, small_dir):
                 P.scorecard_build, P.score_decomposition, P.score_probability_curve, P.utilization_model,
                 P.build_feature_table):
         assert job(spark, small_dir).count() > 0, job.__name__
+
+
+def test_fourier_features_approximate_the_radial_kernel(spark):
+    rows = [(i, i / 4, (i * 3 % 7) / 4) for i in range(8)]
+    out = M.random_fourier(spark.createDataFrame(rows, "id long, a double, b double"), ["a", "b"], 2000, 0.5, 1)
+    assert out.columns == ["id", "a", "b", "rff"]  # one column, whatever the number of features
+    got = {r.id: r.rff.toArray() for r in out.collect()}
+    for i, a, b in rows:
+        for j, c, d in rows:
+            assert abs(got[i] @ got[j] - math.exp(-0.5 * ((a - c) ** 2 + (b - d) ** 2))) < 0.1
