@@ -1,3 +1,4 @@
+import glob
 import os
 import random
 from collections import Counter, defaultdict
@@ -6,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from triagekit.llm import packing, resharding
+from triagekit.session import table_path
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -110,3 +112,20 @@ def test_shards_are_level_and_slots_gapless(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "new"))
     assert {r.doc_id: r.shard for r in written.collect()} == {g.doc_id: g.shard for g in got if g.shard in touched}
     assert resharding.level_documents(docs.limit(0)).count() == 0
+
+
+def test_levelled_shards_are_written_with_their_texts(spark, tmp_path):
+    rows = [(i, None if i % 50 == 0 else f"text {i} " * (i % 9), "big" if i % 4 else f"s{i % 5}") for i in range(900)]
+    rows += [(7, "other text", "big"), (9, "text 9 " * 0, "s1"), (9, "text 9 " * 0, "s1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    before = set(glob.glob(table_path(spark, "document_shards") + "/*"))
+    listed = resharding.document_shards(spark, str(tmp_path)).collect()
+    folder, = set(glob.glob(table_path(spark, "document_shards") + "/*")) - before
+    files = spark.read.parquet(folder).collect()
+    assert Counter((r.doc_id, r.text, r.source) for r in files) == Counter(rows)
+    assert Counter((r.doc_id, r.shard, r.slot) for r in files) == Counter((r.doc_id, r.shard, r.slot) for r in listed)
+    slots = defaultdict(list)
+    for r in files:
+        slots[r.shard].append(r.slot)
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())

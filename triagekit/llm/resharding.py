@@ -9,10 +9,14 @@ destination of the stretch in which its middle lies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triagekit.llm.common import positions, read_table, stored
+from triagekit.session import table_path
 
 SHARDS = 8
 
@@ -88,19 +92,38 @@ def reshard(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
 def rewrite_shards(docs: DataFrame, placed: DataFrame, folder: str) -> list[int]:
     """Write the documents of every shard that changed to ``folder/shard=N``.
 
-    ``placed`` comes from :func:`reshard`, with one row per ``doc_id``.  Shards
-    that kept exactly their rows are left alone.  Returns those written.
+    ``placed`` comes from :func:`level_documents`.  Shards that kept exactly
+    their rows are left alone.  Returns those written.  Files hold the columns
+    of ``docs`` and the ``slot`` of each document in its shard.
     """
     moved = placed.where(F.col("old_shard") != F.col("shard"))
     touched = sorted(r[0] for r in moved.select(F.explode(F.array("old_shard", "shard")))
                      .distinct().collect())
-    places = placed.where(F.col("shard").isin(touched)).select("doc_id", "shard")
-    columns = [c for c in docs.columns if c != "shard"]
-    (docs.select(*columns).join(places, "doc_id").repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(64)))
-     .write.partitionBy("shard").parquet(folder))
+    columns = [c for c in docs.columns if c not in ("shard", "slot")]
+    # one place as a rule; rows that repeat an id take theirs in the order of their texts
+    places = placed.groupBy("doc_id").agg(F.sort_array(F.collect_list(
+        F.struct("text_crc32", "shard", F.col("slot").cast("long").alias("slot")))).alias("_places"))
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.crc32(_text().cast("binary"))))
+    (docs.select(*columns).join(places, "doc_id").withColumn("_copy", copy)
+     .withColumn("_place", F.element_at("_places", F.col("_copy"))).select(*columns, "_place.slot", "_place.shard")
+     .where(F.col("shard").isin(touched)).write.partitionBy("shard").parquet(folder))
     return touched
 
 
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def measured(docs: DataFrame, *kept: str, shards: int = SHARDS) -> DataFrame:
+    """``doc_id, size, text_crc32, old_shard`` of every document, and the columns ``kept``."""
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        (F.octet_length(_text()) + 1).cast("long").alias("size"),
+        F.crc32(_text().cast("binary")).alias("text_crc32"),
+        F.pmod(F.crc32(F.coalesce(F.col("source").cast("string"), F.lit("")).cast("binary")),
+               F.lit(shards)).cast("int").alias("old_shard"), *kept)
+
+
 def level_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Place every document, taking shards by source as the layout to start from.
 
@@ -108,18 +131,22 @@ def level_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     large source makes one old shard much larger than the others.  A size is
     the text's UTF-8 length plus 1; a null text counts as empty.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return reshard(stored(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(F.crc32(F.coalesce(F.col("source").cast("string"), F.lit("")).cast("binary")),
-               F.lit(shards)).cast("int").alias("old_shard"))), shards)
+    return reshard(stored(measured(docs, shards=shards)), shards)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in eight shards of nearly equal size."""
-    return level_documents(read_table(spark, tables_dir, "documents")).select(
+    """Write all documents to eight shards of nearly equal size and list what the shards hold.
+
+    Each call writes a new folder under the stored table ``document_shards``.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    placed = stored(level_documents(docs))
+    folder = posixpath.join(table_path(spark, "document_shards"), uuid.uuid4().hex)
+    touched = rewrite_shards(docs, placed, folder)
+    files = docs.drop("shard", "slot").withColumns({"slot": F.lit(0).cast("long"), "shard": F.lit(0)}).schema
+    written = measured(spark.read.schema(files).parquet(folder), "shard", "slot")
+    left_alone = placed.where(~F.col("shard").isin(touched)).select(written.columns)
+    return written.unionByName(left_alone).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
         "old_shard")
