@@ -1,6 +1,8 @@
 import pytest
 
+from triagekit.operators import normalize as N
 from triagekit.plans import registry as R
+from triagekit.sources.tables import REGISTRY_TEXT_COLUMNS
 
 from oracle import rows_equal
 
@@ -37,3 +39,22 @@ def test_normalize_writes_nine_tables(spark, small_dir):
 def test_patient_table_one_row_per_incident(spark, small_dir):
     df = R.patient_table(spark, small_dir)
     assert df.count() == df.select("incident_id").distinct().count()
+
+
+def rows_with_repeats(spark):
+    blank = dict.fromkeys(REGISTRY_TEXT_COLUMNS)
+    rows = [blank | {"incident_id": i, "extract": "a", "sbp": str(i % 3)} for i in range(20)]
+    rows += [r | {"extract": "b"} for r in rows[:5]]
+    # the same text in another column is another row
+    rows += [blank | {"incident_id": 1, "extract": "b", "pulse": "1"}]
+    return spark.createDataFrame(rows, "incident_id long, extract string, " + ", ".join(
+        f"{c} string" for c in REGISTRY_TEXT_COLUMNS))
+
+
+def test_duplicate_keys_are_counted_without_moving_whole_rows(spark):
+    dupes = N.duplicate_incident_keys(rows_with_repeats(spark))
+    assert [tuple(r) for r in dupes.collect()] == [(1, 2), (1, 2)]
+    plan = dupes._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" in plan
+    # the digest is the only trace of the other columns behind the scan
+    assert not any("icd10_codes" in x for x in plan.splitlines() if "Exchange" in x or "HashAggregate" in x)
