@@ -51,6 +51,17 @@ def rows_with_repeats(spark):
         f"{c} string" for c in REGISTRY_TEXT_COLUMNS))
 
 
+def test_only_repeated_rows_are_compared_in_full(spark, monkeypatch):
+    df = rows_with_repeats(spark)
+    merged = N.merged_registry(df)
+    assert "LeftAnti" in merged._jdf.queryExecution().executedPlan().toString()
+    expected = sorted([(i, str(i % 3), None) for i in range(20)] + [(1, None, "1")], key=str)
+    assert sorted(map(tuple, merged.select("incident_id", "sbp", "pulse").collect()), key=str) == expected
+    monkeypatch.setattr(N, "REPEATED_MARKS", 0)
+    merged = N.merged_registry(df)
+    assert sorted(map(tuple, merged.select("incident_id", "sbp", "pulse").collect()), key=str) == expected
+
+
 def test_duplicate_keys_are_counted_without_moving_whole_rows(spark):
     dupes = N.duplicate_incident_keys(rows_with_repeats(spark))
     assert [tuple(r) for r in dupes.collect()] == [(1, 2), (1, 2)]
