@@ -75,3 +75,13 @@ def test_advice_at_sixty_and_sixty_one_minutes(spark):
     need, advice = S.recommendation(F.col("p"), F.col("m"))
     assert [r[0] for r in df.select(advice).collect()] == [
         "Recommend Ground Ambulance", "Recommend HEMS Transport", "Recommend Ground Ambulance"]
+
+
+def test_request_ids_share_state_entries(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(stream, "ID_GROUPS", 4)
+    out = tempfile.mkdtemp(prefix="answers-")
+    q = stream.start(spark, small_dir, os.path.join(out, "o"), os.path.join(out, "c"))
+    q.awaitTermination()
+    ids = spark.read.parquet(os.path.join(small_dir, "score_requests.parquet")).select("request_id").distinct().count()
+    assert spark.read.parquet(os.path.join(out, "o")).count() == ids > 4
+    assert q.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
