@@ -95,3 +95,13 @@ def test_registry_sets_features_and_diagnostics(spark, small_dir):
         assert (features[f"{v}_deviation"][features[f"{v}_in_range"] == 1] == 0).all(), v
         same = features.groupby("incident_id")[[v, f"{v}_deviation"]].nunique().max(axis=1) == 1
         assert all(same[i] for i, x in sets[0].items() if x[v] is not None)
+
+
+def test_draws_by_kind_of_row_equal_plain_least_squares():
+    rng = np.random.default_rng(4)
+    flags, kind = np.array([[1.0, 0, 0], [1, 1, 0], [1, 0, 1]]), rng.integers(0, 3, 500)
+    others = rng.normal(80, 9, (2, 500))
+    y = 3 * kind + others[0] - others[1] / 2 + rng.normal(0, 1, 500)
+    fitted, _ = mice.posterior_draw(flags, kind, others, y, rng)
+    x = np.column_stack((flags[kind], *others))
+    assert np.abs(fitted - x @ np.linalg.lstsq(x, y)[0]).max() < 0.05

@@ -37,20 +37,35 @@ def indicators(factors: pd.DataFrame) -> np.ndarray:
     return np.stack(columns, 1)
 
 
-def posterior_draw(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Least-squares coefficients of ``y`` on ``x`` and one draw from their posterior."""
-    xx = x.T @ x
+def predictions(flags: np.ndarray, kind: np.ndarray, others: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    """Predictions for rows that have the indicators ``flags[kind]`` and the columns ``others``."""
+    width = flags.shape[1]
+    return (flags @ beta[:width])[kind] + beta[width:] @ others
+
+
+def posterior_draw(flags: np.ndarray, kind: np.ndarray, others: np.ndarray, y: np.ndarray,
+                   rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Predictions of ``y`` by least squares, and coefficients drawn from their posterior.
+
+    Rows of one kind share their indicators, so these are summed by kind.
+    """
+    def summed(v: np.ndarray | None) -> np.ndarray:
+        return np.bincount(kind, v, len(flags))
+
+    mixed = np.array([flags.T @ summed(o) for o in others]).reshape(len(others), flags.shape[1])
+    xx = np.block([[(flags * summed(None)[:, None]).T @ flags, mixed.T], [mixed, others @ others.T]])
     v = np.linalg.inv(xx + np.diag(np.maximum(np.diag(xx), 1.0)) * RIDGE)
-    beta = v @ (x.T @ y)
-    left = ((y - x @ beta) ** 2).sum()
-    sigma = np.sqrt(left / rng.chisquare(max(len(y) - x.shape[1], 1)))
-    return beta, beta + sigma * np.linalg.cholesky((v + v.T) / 2) @ rng.standard_normal(len(beta))
+    beta = v @ np.concatenate((flags.T @ summed(y), others @ y))
+    fitted = predictions(flags, kind, others, beta)
+    sigma = np.sqrt(((y - fitted) ** 2).sum() / rng.chisquare(max(len(y) - len(beta), 1)))
+    return fitted, beta + sigma * np.linalg.cholesky((v + v.T) / 2) @ rng.standard_normal(len(beta))
 
 
 def matched(predicted: np.ndarray, values: np.ndarray, wanted: np.ndarray, donors: int,
             rng: np.random.Generator) -> np.ndarray:
     """For each wanted prediction the value of one of the ``donors`` rows predicted nearest to it."""
-    order = np.lexsort((rng.random(len(predicted)), predicted))  # equal predictions in any order
+    order = rng.permutation(len(predicted))  # equal predictions in any order
+    order = order[np.argsort(predicted[order])]
     predicted, values = predicted[order], values[order]
     donors = min(donors, len(values))
     first = np.searchsorted(predicted, wanted) - donors
@@ -113,7 +128,9 @@ def completed(rows: pd.DataFrame, numeric: list[str], digits: list[str], factors
 
     A column without any observed value here takes that of its ``_spare`` column.
     """
-    rows, flags = rows.copy(), indicators(rows[factors])
+    rows = rows.copy()
+    kind = rows.groupby(factors, sort=False).ngroup().to_numpy() if factors else np.zeros(len(rows), int)
+    flags = indicators(rows[factors].iloc[np.unique(kind, return_index=True)[1]])  # one row per kind
     missing = {c: rows[c].isna().to_numpy() for c in (*numeric, *digits)}
     for c in (*numeric, *digits):
         if missing[c].all():
@@ -122,14 +139,15 @@ def completed(rows: pd.DataFrame, numeric: list[str], digits: list[str], factors
     values = {c: rows[c].to_numpy(float, copy=True) for c in numeric if rows[c].notna().any()}
     for c, v in values.items():
         v[missing[c]] = rng.choice(v[~missing[c]], missing[c].sum())
+    places = {c: (np.flatnonzero(~missing[c]), np.flatnonzero(missing[c])) for c in values if missing[c].any()}
     for _ in range(sweeps):
-        for c, v in values.items():
-            gaps = missing[c]
-            if gaps.any():
-                x = np.column_stack((flags, *(o for name, o in values.items() if name != c)))
-                fitted, drawn = posterior_draw(x[~gaps], v[~gaps], rng)
-                v[gaps] = matched(x[~gaps] @ fitted, v[~gaps], x[gaps] @ drawn, donors, rng)
-    x = np.column_stack((flags, *values.values()))
+        for c, (known, gaps) in places.items():
+            others = [o for name, o in values.items() if name != c]
+            beside, wanted = (np.array([o[at] for o in others]).reshape(len(others), len(at)) for at in (known, gaps))
+            y = values[c][known]
+            fitted, drawn = posterior_draw(flags, kind[known], beside, y, rng)
+            values[c][gaps] = matched(fitted, y, predictions(flags, kind[gaps], wanted, drawn), donors, rng)
+    x = np.column_stack((flags[kind], *values.values()))
     for c in digits:
         if missing[c].any():
             known = rows[c].to_numpy(float, copy=True)
