@@ -85,3 +85,10 @@ def test_fourier_features_approximate_the_radial_kernel(spark):
     for i, a, b in rows:
         for j, c, d in rows:
             assert abs(got[i] @ got[j] - math.exp(-0.5 * ((a - c) ** 2 + (b - d) ** 2))) < 0.1
+
+
+def test_utilization_fits_read_a_stored_balanced_frame(spark, small_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(P, "materialize", lambda df, real=P.materialize: stored.append(df.columns) or real(df))
+    assert P.utilization_model(spark, small_dir).count() == 2
+    assert any("copy" in columns for columns in stored)
