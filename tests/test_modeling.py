@@ -92,3 +92,10 @@ def test_utilization_fits_read_a_stored_balanced_frame(spark, small_dir, monkeyp
     monkeypatch.setattr(P, "materialize", lambda df, real=P.materialize: stored.append(df.columns) or real(df))
     assert P.utilization_model(spark, small_dir).count() == 2
     assert any("copy" in columns for columns in stored)
+
+
+def test_each_shuffled_predictor_is_scored_once(spark, small_dir, monkeypatch):
+    scored = []
+    monkeypatch.setattr(M, "assemble", lambda *a, real=M.assemble: scored.append(1) or real(*a))
+    assert P.permutation_importance(spark, small_dir).count() == 10
+    assert len(scored) == 1 + 1 + 10  # the design, all predictors as they are, each one shuffled
