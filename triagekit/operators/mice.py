@@ -64,9 +64,12 @@ def posterior_draw(flags: np.ndarray, kind: np.ndarray, others: np.ndarray, y: n
 def matched(predicted: np.ndarray, values: np.ndarray, wanted: np.ndarray, donors: int,
             rng: np.random.Generator) -> np.ndarray:
     """For each wanted prediction the value of one of the ``donors`` rows predicted nearest to it."""
-    order = rng.permutation(len(predicted))  # equal predictions in any order
-    order = order[np.argsort(predicted[order])]
-    predicted, values = predicted[order], values[order]
+    lot, order = rng.random(len(predicted)), np.argsort(predicted)
+    predicted = predicted[order]
+    equal = np.diff(predicted) == 0
+    tied = np.flatnonzero(np.append(equal, False) | np.insert(equal, 0, False)) if len(order) else order
+    order[tied] = order[tied][np.lexsort((lot[order[tied]], predicted[tied]))]  # equal predictions in any order
+    values = values[order]
     donors = min(donors, len(values))
     first = np.searchsorted(predicted, wanted) - donors
     near = np.clip(first, 0, len(values) - min(2 * donors, len(values)))[:, None] + np.arange(min(2 * donors, len(values)))
