@@ -1,4 +1,5 @@
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,3 +100,15 @@ def test_each_shuffled_predictor_is_scored_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(M, "assemble", lambda *a, real=M.assemble: scored.append(1) or real(*a))
     assert P.permutation_importance(spark, small_dir).count() == 10
     assert len(scored) == 1 + 1 + 10  # the design, all predictors as they are, each one shuffled
+
+
+def test_feature_elimination_fits_its_folds_together(spark, small_dir, monkeypatch):
+    together = threading.Barrier(2)
+
+    def fit(*args, real=M.random_forest, **options):
+        together.wait(120)
+        return real(*args, **options)
+
+    monkeypatch.setattr(M, "random_forest", fit)
+    got = P.recursive_feature_elimination(spark, small_dir, folds=2, num_trees=2).collect()
+    assert [r.n_features for r in got] == list(range(10, 0, -1))
