@@ -105,3 +105,24 @@ def test_draws_by_kind_of_row_equal_plain_least_squares():
     fitted, _ = mice.posterior_draw(flags, kind, others, y, rng)
     x = np.column_stack((flags[kind], *others))
     assert np.abs(fitted - x @ np.linalg.lstsq(x, y)[0]).max() < 0.05
+
+
+def test_donors_are_the_nearest_in_order():
+    for n in (1, 4, 9, 200):
+        rng = np.random.default_rng(n)
+        predicted, wanted = rng.integers(0, 60, n) / 2, rng.random(300) * 32 - 1
+        found = predicted[mice.matched(predicted, np.arange(n), wanted, 5, np.random.default_rng(7))]
+        again = np.random.default_rng(7)
+        again.random(n)  # the order of equal predictions
+        turn = again.integers(0, min(5, n), 300)
+        far = np.sort(np.abs(predicted - wanted[:, None]), axis=1)
+        assert (np.abs(found - wanted) == far[np.arange(300), turn]).all()
+
+
+def test_class_draws_by_kind_of_row_equal_plain_draws():
+    rng = np.random.default_rng(5)
+    flags, kind = np.array([[1.0, 0, 0], [1, 1, 0], [1, 0, 1]]), rng.integers(0, 3, 900)
+    x = np.column_stack((flags[kind], rng.normal(80, 9, 900)))
+    y = np.where(rng.random(900) < 0.6, kind, rng.integers(0, 3, 900))
+    plain = mice.drawn_classes(x[:600], y[:600], x[600:], np.random.default_rng(6))
+    assert (plain == mice.drawn_classes(x[:600], y[:600], x[600:], np.random.default_rng(6), kind[:600], 3)).all()

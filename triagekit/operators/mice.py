@@ -65,17 +65,31 @@ def matched(predicted: np.ndarray, values: np.ndarray, wanted: np.ndarray, donor
             rng: np.random.Generator) -> np.ndarray:
     """For each wanted prediction the value of one of the ``donors`` rows predicted nearest to it."""
     lot, order = rng.random(len(predicted)), np.argsort(predicted)
-    predicted = predicted[order]
-    equal = np.diff(predicted) == 0
-    tied = np.flatnonzero(np.append(equal, False) | np.insert(equal, 0, False)) if len(order) else order
-    order[tied] = order[tied][np.lexsort((lot[order[tied]], predicted[tied]))]  # equal predictions in any order
-    values = values[order]
     donors = min(donors, len(values))
-    first = np.searchsorted(predicted, wanted) - donors
-    near = np.clip(first, 0, len(values) - min(2 * donors, len(values)))[:, None] + np.arange(min(2 * donors, len(values)))
-    nearest = np.argsort(np.abs(predicted[near] - wanted[:, None]), axis=1, kind="stable")[:, :donors]
-    chosen = nearest[np.arange(len(wanted)), rng.integers(0, donors, len(wanted))]
-    return values[near[np.arange(len(wanted)), chosen]]
+    turn = rng.integers(0, donors, len(wanted))  # the nearest row is 0
+    predicted = predicted[order]
+    first = np.diff(predicted, prepend=-np.inf) != 0
+    level, starts = np.cumsum(first) - 1, np.append(np.flatnonzero(first), len(order))
+    tied = np.flatnonzero(np.diff(starts)[level] > 1)
+    order[tied] = order[tied][np.argsort(level[tied] + lot[order[tied]])]  # equal predictions in any order
+    seen = np.argsort(wanted)  # neighbours are found faster in order
+    wanted, turn = wanted[seen], turn[seen]
+    place = np.searchsorted(predicted, wanted)
+    edged = np.concatenate(([-np.inf], predicted, [np.inf]))
+    below, above = place - 1, place.copy()
+    for passed in range(donors):  # walk away from the wanted value, always to the nearer side
+        down = wanted - edged[below + 1] <= edged[above + 1] - wanted
+        if passed < donors - 1:
+            on = turn > passed
+            below -= down & on
+            above += ~down & on
+    # of equal predictions below, those within reach are taken from the first on
+    reach = np.clip(place - donors, 0, len(order) - min(2 * donors, len(order)))
+    same = level[below]
+    below = np.maximum(starts[same], reach) + starts[same + 1] - 1 - below
+    found = np.empty(len(wanted), values.dtype)
+    found[seen] = values[order[np.where(down, below, above)]]
+    return found
 
 
 def chances(x: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -85,11 +99,22 @@ def chances(x: np.ndarray, b: np.ndarray) -> np.ndarray:
     return z / z.sum(1, keepdims=True)
 
 
-def drawn_classes(x: np.ndarray, y: np.ndarray, wanted: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def products(x: np.ndarray, weights: np.ndarray, kind: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """``x.T @ diag(weights) @ x``, where the first columns of ``x`` are ``kinds[kind]``."""
+    own = x[:, kinds.shape[1]:]
+    weighted = own * weights[:, None]
+    mixed = kinds.T @ np.array([np.bincount(kind, c, len(kinds)) for c in weighted.T]).reshape(-1, len(kinds)).T
+    shared = (kinds * np.bincount(kind, weights, len(kinds))[:, None]).T @ kinds
+    return np.block([[shared, mixed], [mixed.T, weighted.T @ own]])
+
+
+def drawn_classes(x: np.ndarray, y: np.ndarray, wanted: np.ndarray, rng: np.random.Generator,
+                  kind: np.ndarray | None = None, width: int = 0) -> np.ndarray:
     """Classes for the rows ``wanted``, drawn from a multinomial model of ``y`` on ``x``.
 
     The model is fitted by Newton steps with a standard normal prior, and its
-    coefficients are drawn from the posterior before they are used.
+    coefficients are drawn from the posterior before they are used.  Rows of
+    one ``kind`` share their first ``width`` columns, which are summed by kind.
     """
     classes, code = np.unique(y, return_inverse=True)
     k, d = len(classes) - 1, x.shape[1]
@@ -99,6 +124,8 @@ def drawn_classes(x: np.ndarray, y: np.ndarray, wanted: np.ndarray, rng: np.rand
     middle[0] = 0.0  # the intercept
     x, wanted = (x - middle) / spread, (wanted - middle) / spread
     truth, b = np.eye(k + 1)[code][:, :k], np.zeros((d, k))
+    _, at, kind = np.unique(np.zeros(len(x), int) if kind is None else kind, return_index=True, return_inverse=True)
+    kinds = x[at, :width]
 
     def loss(b: np.ndarray) -> float:
         return (b ** 2).sum() / 2 - np.log(np.maximum(chances(x, b)[np.arange(len(x)), code], 1e-300)).sum()
@@ -110,7 +137,7 @@ def drawn_classes(x: np.ndarray, y: np.ndarray, wanted: np.ndarray, rng: np.rand
         bend = np.eye(k * d)
         for i in range(k):
             for j in range(i, k):
-                part = (x * (p[:, i] * ((i == j) - p[:, j]))[:, None]).T @ x
+                part = products(x, p[:, i] * ((i == j) - p[:, j]), kind, kinds)
                 bend[i * d:i * d + d, j * d:j * d + d] += part
                 if i != j:
                     bend[j * d:j * d + d, i * d:i * d + d] += part.T
@@ -154,7 +181,8 @@ def completed(rows: pd.DataFrame, numeric: list[str], digits: list[str], factors
     for c in digits:
         if missing[c].any():
             known = rows[c].to_numpy(float, copy=True)
-            known[missing[c]] = drawn_classes(x[~missing[c]], known[~missing[c]], x[missing[c]], rng)
+            known[missing[c]] = drawn_classes(x[~missing[c]], known[~missing[c]], x[missing[c]], rng,
+                                              kind[~missing[c]], flags.shape[1])
             rows[c] = known
     return rows.assign(**values)
 
