@@ -126,3 +126,10 @@ def test_class_draws_by_kind_of_row_equal_plain_draws():
     y = np.where(rng.random(900) < 0.6, kind, rng.integers(0, 3, 900))
     plain = mice.drawn_classes(x[:600], y[:600], x[600:], np.random.default_rng(6))
     assert (plain == mice.drawn_classes(x[:600], y[:600], x[600:], np.random.default_rng(6), kind[:600], 3)).all()
+
+
+def test_imputed_features_build_the_incidents_once(spark, small_dir, monkeypatch):
+    built = []
+    monkeypatch.setattr(modeling, "incident_frame", lambda *a, real=modeling.incident_frame: built.append(1) or real(*a))
+    modeling.imputed_feature_table(spark, small_dir)
+    assert len(built) == 1
