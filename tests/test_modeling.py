@@ -112,3 +112,24 @@ def test_feature_elimination_fits_its_folds_together(spark, small_dir, monkeypat
     monkeypatch.setattr(M, "random_forest", fit)
     got = P.recursive_feature_elimination(spark, small_dir, folds=2, num_trees=2).collect()
     assert [r.n_features for r in got] == list(range(10, 0, -1))
+
+
+def test_neighbour_search_skips_vectors_with_enough_copies(spark, monkeypatch):
+    searched = []
+
+    def search(pending, vectors, d, k, width, real=Sa._grid_neighbours):
+        searched.append(pending.count())
+        got = real(pending, vectors, d, k, width)
+        points = [(r["_vid"], r["_z0"], r["_m"]) for r in vectors.collect()]
+        for r in got.collect():
+            if r["_kdist"] <= width:
+                (own,) = [z for v, z, _ in points if v == r["_vid"]]
+                far = sorted(abs(z - own) for _, z, m in points for _ in range(m))[1:]  # without the row itself
+                assert abs(r["_dist"] - far[r["_j"] - 1]) < 1e-12
+        return got
+
+    monkeypatch.setattr(Sa, "_grid_neighbours", search)
+    rows = [(i, "Y", float(i % 3)) for i in range(30)] + [(50 + i, "Y", 4.0 + i * i / 9) for i in range(6)] + \
+           [(100 + i, "N", 1.0) for i in range(90)]
+    out = Sa.smote(spark.createDataFrame(rows, "id long, rapid string, a double"), "rapid", "id", ["a"], "Y", k=3)
+    assert out.filter("synthetic").count() == 72 and searched[0] == 6
