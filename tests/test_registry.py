@@ -69,3 +69,11 @@ def test_duplicate_keys_are_counted_without_moving_whole_rows(spark):
     assert "Exchange hashpartitioning" in plan
     # the digest is the only trace of the other columns behind the scan
     assert not any("icd10_codes" in x for x in plan.splitlines() if "Exchange" in x or "HashAggregate" in x)
+
+
+def test_code_dictionary_moves_lines_instead_of_whole_texts(spark):
+    texts = [("(A1) Fall\n(B2) Burn",), ("(B2) Burn\r\n(A1) Fall",), ("no code",), (None,)]
+    found = N.code_dictionary(spark.createDataFrame(texts, "icd10_descriptions string"))
+    assert sorted(map(tuple, found.collect())) == [("A1", "Fall"), ("B2", "Burn")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any("icd10_descriptions" in x for x in plan.splitlines() if "Exchange" in x or "HashAggregate" in x)
