@@ -69,6 +69,19 @@ def test_forest_search_covers_node_sizes(spark, small_dir):
     assert [(r.mtry, r.node_size, r.n_folds) for r in got.collect()] == [(2, 1, 2), (2, 7, 2)]
 
 
+def test_a_grown_forest_read_at_several_node_sizes(spark):
+    # made-up rows: the first split sets the four rows of a = 0 apart, the second the one of a = 2
+    rows = [(0.0, 0.0)] * 4 + [(1.0, 1.0)] * 3 + [(0.0, 2.0)]
+    data = M.assemble(spark.createDataFrame(rows, "label_num double, a double"), ["a"]).coalesce(1)
+    tree = M.random_forest(data, num_trees=1, bootstrap=False)
+    got = [r.probabilities for r in M.node_size_probabilities(tree, data, [3, 4, 8]).collect()]
+    assert got == [[0, 0, 3 / 8]] * 4 + [[1, 3 / 4, 3 / 8]] * 3 + [[0, 3 / 4, 3 / 8]]
+    forest = M.random_forest(data, num_trees=20)
+    got = [r.probabilities[0] for r in M.node_size_probabilities(forest, data, [1]).collect()]
+    whole = [r.probability_1 for r in M.positive_probability(forest.transform(data)).collect()]
+    assert got == pytest.approx(whole)
+
+
 def test_jobs_without_fixed_output_run(spark, small_dir):
     for job in (P.stepwise_aic_selection, P.near_zero_variance, P.rose_resample, P.smote_oversample,
                 P.bagged_trees_triage, P.random_forest_triage, P.svm_linear_triage, P.svm_rbf_triage,
