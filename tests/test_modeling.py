@@ -69,6 +69,14 @@ def test_forest_search_covers_node_sizes(spark, small_dir):
     assert [(r.mtry, r.node_size, r.n_folds) for r in got.collect()] == [(2, 1, 2), (2, 7, 2)]
 
 
+def test_one_forest_serves_all_node_sizes(spark, small_dir, monkeypatch):
+    fits = []
+    monkeypatch.setattr(M, "random_forest", lambda *a, real=M.random_forest, **o: fits.append(o) or real(*a, **o))
+    got = P.repeated_cv_tuning(spark, small_dir, folds=2, repeats=1, settings=[(2, 1), (2, 4), (3, 4)], num_trees=3)
+    assert [(r.mtry, r.node_size) for r in got.collect()] == [(2, 1), (2, 4), (3, 4)]
+    assert len(fits) == 2 * 2
+
+
 def test_a_grown_forest_read_at_several_node_sizes(spark):
     # made-up rows: the first split sets the four rows of a = 0 apart, the second the one of a = 2
     rows = [(0.0, 0.0)] * 4 + [(1.0, 1.0)] * 3 + [(0.0, 2.0)]
