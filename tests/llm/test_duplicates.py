@@ -1,4 +1,5 @@
 import hashlib
+import os
 import random
 from collections import defaultdict
 
@@ -89,6 +90,32 @@ def test_near_misses_of_a_large_group_keep_their_links(spark):
     assert len(set(want.values())) > 5
 
 
+def stored_bytes(spark):
+    top = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(top) for f in names)
+
+
+def test_the_jaccard_join_stores_less_than_the_texts(spark):
+    r = random.Random(6)
+    words = lambda n: " ".join("w%d" % r.randint(0, 10**6) for _ in range(n))
+    # made up for the test: every two texts share an eighth of their words, which is too little for a link
+    texts = [f"{words(700)} {passage}" for passage in (words(100) for _ in range(150)) for _ in range(2)]
+    before = stored_bytes(spark)
+    groups = shingle_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert groups.where("doc_id <> component_id").count() == 0
+    assert stored_bytes(spark) - before < sum(map(len, texts))
+
+
+def test_mentioned_documents_are_picked_where_they_lie(spark):
+    docs = spark.range(0, 50_000, 1, 4).selectExpr("id * 7 - 9000 as doc_id", "string(id) as text")
+    pairs = spark.createDataFrame([(7 * k - 9000, 7 * k - 8300) for k in range(0, 40_000, 400)] + [(1, None)], "a long, b long")
+    picked = shingle_join.mentioned(docs, pairs)
+    got = {x.doc_id for x in picked.collect()}
+    wanted = {x for pair in pairs.collect()[:-1] for x in pair}
+    assert wanted <= got and len(got) < len(wanted) + 50
+    assert "hashpartitioning(doc_id" not in picked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_removed_passages_equal_checking_every_window(spark):
     rows, first = made_up_documents(5), {}
     words = {i: (text or "").split() for i, text in rows}

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triagekit.llm.common import read_table, stored, texts
@@ -35,6 +35,8 @@ PERCENT = 75
 FIRSTS, SHARED_FIRSTS = 16, 4
 #: Most frequent tokens that all orders put last; any number gives the same links.
 COMMON_TOKENS = 300_000
+#: Size of the filter that picks documents by id (8 MB); a fuller one lets more of the others through.
+FILTER_BITS = 1 << 26
 
 #: Frequent tokens, sorted, and the rank of each by count.
 Common = tuple[np.ndarray, np.ndarray]
@@ -124,18 +126,39 @@ def enough_shared(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return shared >= F.greatest(needed - behind, F.lit(1))
 
 
+def mentioned(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The documents whose id stands in a column of ``pairs``, and a few others.
+
+    A join on the id would move all texts.  Here a bitmap of hashed ids goes to
+    the texts, so only what is picked has to move later.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bit = F.bitmap_bit_position(place)
+    bitmaps = (pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id"))
+               .groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    # FILTER_BITS bounds the broadcast table
+    return (docs.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmaps), "bucket")
+            .where(F.getbit(byte.cast("long"), (bit % 8).cast("int")) == 1).select(*docs.columns))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, common: Common, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose shingle sets overlap enough.
 
-    Sets are compared only for pairs that pass the prefix filter of a second order.
+    Whole sets are made and compared only for pairs that pass the prefix filter of a second order.
     """
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(t) for t in batch["text"].to_pylist()]
             yield pa.record_batch(
                 [batch["doc_id"], pa.array([len(s) for s in found], pa.int64()),
-                 pa.array([prefix(s, 1, *common, percent).view(np.int64) for s in found], pa.list_(pa.int64())),
-                 pa.array([s.tobytes() for s in found], pa.binary())], names=["doc_id", "n", "second", "tokens"])
+                 pa.array([prefix(s, 1, *common, percent).view(np.int64) for s in found], pa.list_(pa.int64()))],
+                names=["doc_id", "n", "second"])
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(t).tobytes() for t in batch["text"].to_pylist()]
+            yield pa.record_batch([batch["doc_id"], pa.array(found, pa.binary())], names=["doc_id", "tokens"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,13 +170,11 @@ def verified(pairs: DataFrame, docs: DataFrame, common: Common, percent: int) ->
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield pa.record_batch([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    found = stored(docs.join(ids, "doc_id", "left_semi")
-                   .mapInArrow(sets, "doc_id long, n long, second array<long>, tokens binary"))
-    second, tokens = found.select("doc_id", "n", "second"), found.select("doc_id", "tokens")
-    passed = (pairs.join(second.toDF("a", "n_a", "x"), "a").join(second.toDF("b", "n_b", "y"), "b")
-              .where(enough_shared(F.size(F.array_intersect("x", "y")), F.col("n_a"), F.col("n_b"), percent))
-              .select("a", "b"))
+    second = stored(mentioned(docs, pairs).mapInArrow(prefixes, "doc_id long, n long, second array<long>"))
+    passed = stored(pairs.join(second.toDF("a", "n_a", "x"), "a").join(second.toDF("b", "n_b", "y"), "b")
+                    .where(enough_shared(F.size(F.array_intersect("x", "y")), F.col("n_a"), F.col("n_b"), percent))
+                    .select("a", "b"))
+    tokens = stored(mentioned(docs, passed).mapInArrow(sets, "doc_id long, tokens binary"))
     return (passed.join(tokens.toDF("a", "x"), "a").join(tokens.toDF("b", "y"), "b")
             .select("a", "b", "x", "y").mapInArrow(check, "a long, b long"))
 
@@ -203,8 +224,7 @@ def differences(chosen: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                                   names=["doc_id", "hub", "hub_set", "linked", "n", "apart", "reach"])
 
     pairs = chosen.where("doc_id <> hub")
-    ids = pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
-    found = stored(docs.join(ids, "doc_id", "left_semi"))
+    found = stored(mentioned(docs, pairs))
     return stored(pairs.join(found.withColumnRenamed("text", "x"), "doc_id").join(found.toDF("hub", "y"), "hub")
                   .select("doc_id", "hub", "x", "y")
                   .mapInArrow(compare, "doc_id long, hub long, hub_set binary, linked boolean, n long, "
@@ -249,10 +269,10 @@ def links_between(single: DataFrame, docs: DataFrame, common: Common, percent: i
                 [prefix(s, 0, *common, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
                 names=["doc_id", "n", "tokens"])
 
-    found = stored(docs.mapInArrow(prefixes, "doc_id long, n long, tokens array<long>"))
-    entries = found.select("doc_id", "n", F.posexplode("tokens").alias("place", "token"))
-    repeated = stored(entries.groupBy("token").count().where("count > 1").select("token"))
-    entries = stored(entries.join(repeated, "token").join(single.select("doc_id", "family", "hub").distinct(), "doc_id"))
+    found = docs.mapInArrow(prefixes, "doc_id long, n long, tokens array<long>")
+    entries = (found.select("doc_id", "n", F.posexplode("tokens").alias("place", "token"))
+               .withColumn("held", F.count("*").over(Window.partitionBy("token"))).where("held > 1").drop("held"))
+    entries = stored(entries.join(single.select("doc_id", "family", "hub").distinct(), "doc_id"))
     mixed = (entries.groupBy("token").agg(F.min("family").alias("low"), F.max("family").alias("high"))
              .where("low < high").select("token"))
     entries = stored(entries.join(mixed, "token"))
