impute_location_from_dispatch: store tuples and modes instead of moving them again

Symptom: 542 MB were shuffled for 0.11 GB of input, 420 CPU seconds a GB.
Evidence: every mode step shuffled all location combinations to join a few thousand modes; the incident tuples were built three times, and dispatch rows were read and made distinct again for each donor step.
Fix: tuples and counted donors are stored once, and each small mode table is stored before its join, so the planner sees its real size and broadcasts it only below its limit. The other location imputations and clean_registry share this code.
Effect: at 1 GB of input CPU 1038 -> 690 s, shuffle 4.65 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.71 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 3328 -> 2022 s, shuffle 24.67 -> 10.04 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.60 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 285 -> 403 MB; with hot keys, at 1 GB of input CPU 995 -> 686 s, shuffle 4.63 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.70 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -4,8 +4,12 @@ A mode counts distinct (incident, location) tuples.  Tuples with the same
 four location values behave identically in every step, so the steps run on
 the table of distinct location combinations, each carrying its tuple count
 as a weight.  That table is far smaller than the incidents; each step's
-result is checkpointed to keep the plan flat, and the filled values are
-joined back to the incident tuples once, null-safely, at the end.
+result is stored to keep the plan flat, and the filled values are joined
+back to the incident tuples once, null-safely, at the end.
+
+Mode tables have one row per ZIP, agency, facility or county.  They are stored
+before they are joined, so the planner sees their real size and leaves the
+combinations where they lie while the modes are small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 from triagekit.functions.text import pad_zip
 from triagekit.operators.aggregate import group_mode
 from triagekit.operators.relational import null_safe_join
-from triagekit.session import ensure_checkpoint_dir
+from triagekit.session import materialize
 
 LOCATION = ("injury_zip", "agency", "facility", "county")
 
@@ -59,22 +63,25 @@ def weighted_locations(tuples: DataFrame) -> DataFrame:
     return tuples.groupBy(*LOCATION).agg(F.count(F.lit(1)).alias("w"))
 
 
-def fill_by_mode(df: DataFrame, target: str, by: str, weight: str | None = "w") -> DataFrame:
+def fill_by_mode(df: DataFrame, target: str, by: str, weight: str | None = "w",
+                 checkpoint: bool = False) -> DataFrame:
     """Fill nulls of ``target`` with the weighted mode of ``target`` among rows
     with the same non-null ``by``; a group without values leaves the null."""
-    modes = group_mode(df, by, target, weight=weight, out="_mode", count_out="_mode_n")
-    return (df.join(modes.select(by, "_mode"), [by], "left")
+    modes = group_mode(df, by, target, weight=weight, out="_mode", count_out="_mode_n").select(by, "_mode")
+    if checkpoint:
+        modes = materialize(modes)
+    return (df.join(modes, [by], "left")
               .withColumn(target, F.coalesce(F.col(target), F.col("_mode")))
               .drop("_mode"))
 
 
 def _fold(w: DataFrame, steps, checkpoint: bool) -> DataFrame:
     if checkpoint:
-        ensure_checkpoint_dir(w.sparkSession)
+        w = materialize(w)
     for target, by in steps:
-        w = fill_by_mode(w, target, by)
+        w = fill_by_mode(w, target, by, checkpoint=checkpoint)
         if checkpoint:
-            w = w.checkpoint(eager=True)
+            w = materialize(w)
     return w
 
 
@@ -89,6 +96,8 @@ def cascade_weighted(tuples: DataFrame, checkpoint: bool = True) -> DataFrame:
 def impute_location_cascade(tuples: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Fill ``zip_imp``, ``ems_imp`` and ``facility_imp`` by seven ordered mode lookups
     grouped on the recorded values; filled values count in later modes."""
+    if checkpoint:
+        tuples = materialize(tuples)
     filled = cascade_weighted(tuples, checkpoint).drop("w")
     return null_safe_join(tuples, filled, LOCATION, "left")
 
@@ -96,6 +105,8 @@ def impute_location_cascade(tuples: DataFrame, checkpoint: bool = True) -> DataF
 def impute_location_iterative(tuples: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Fill ZIP, agency and facility in place by sixteen ordered mode lookups,
     each grouped on the values filled so far."""
+    if checkpoint:
+        tuples = materialize(tuples)
     w = weighted_locations(tuples)
     w = w.select(*[F.col(c).alias(f"_orig_{c}") for c in LOCATION], *LOCATION, "w")
     w = _fold(w, ITERATIVE_STEPS, checkpoint)
@@ -112,15 +123,21 @@ def dispatch_donors(dispatch: DataFrame, scene_service: str) -> DataFrame:
 
 
 def fill_from_donors(df: DataFrame, donors: DataFrame, steps=DISPATCH_STEPS,
-                     broadcast=None) -> DataFrame:
+                     broadcast=None, checkpoint: bool = False) -> DataFrame:
     """Fill remaining nulls from modes observed in a donor table.
 
-    ``broadcast`` (optional) wraps each donor-mode table, e.g. a size-checked
-    broadcast; the mode tables are bounded by the donors' distinct values.
+    Equal donors are counted once, for all steps.  ``broadcast`` (optional)
+    wraps each donor-mode table, e.g. a size-checked broadcast; the mode tables
+    are bounded by the donors' distinct values.
     """
+    counted = donors.groupBy(*donors.columns).agg(F.count(F.lit(1)).alias("w"))
+    if checkpoint:
+        counted = materialize(counted)
     for target, lookup, value, by in steps:
-        modes = group_mode(donors, by, value, out="_mode", count_out="_n").select(
+        modes = group_mode(counted, by, value, weight="w", out="_mode", count_out="_n").select(
             F.col(by).alias("_key"), "_mode")
+        if checkpoint:
+            modes = materialize(modes)
         if broadcast is not None:
             modes = broadcast(modes)
         df = (df.join(modes, F.col(lookup) == F.col("_key"), "left")
@@ -132,8 +149,10 @@ def fill_from_donors(df: DataFrame, donors: DataFrame, steps=DISPATCH_STEPS,
 def impute_location_from_dispatch(tuples: DataFrame, donors: DataFrame,
                                   checkpoint: bool = True, broadcast=None) -> DataFrame:
     """The cascade, then the six donor steps, on weighted combinations; joined back once."""
+    if checkpoint:
+        tuples = materialize(tuples)
     w = cascade_weighted(tuples, checkpoint)
-    w = fill_from_donors(w, donors, broadcast=broadcast).drop("w")
+    w = fill_from_donors(w, donors, broadcast=broadcast, checkpoint=checkpoint).drop("w")
     return null_safe_join(tuples, w, LOCATION, "left")
 
 
