@@ -25,6 +25,18 @@ def test_matches_reference(spark, data_dir, name, job, sql):
     assert rows_equal(job(spark, data_dir), data_dir, sql) > 0
 
 
+def test_score_bands_run_the_card_once(spark, small_dir, monkeypatch):
+    card = spark.createDataFrame([(400, "Y"), (400, "Y"), (400, "N"), (425, "N"), (412, "Y"), (None, "Y")],
+                                 "total int, rapid string")
+    monkeypatch.setattr(P, "card_frame", lambda *_: card)
+    bands = P.score_band_outcomes(spark, small_dir)
+    found = {(r.band, r.rapid): r.n for r in bands.collect()}
+    assert len(found) == 50
+    assert {k: n for k, n in found.items() if n} == {(1, "Y"): 2, (1, "N"): 1, (12, "Y"): 1, (25, "N"): 1}
+    # the range and the bands come from stored counts, not from the card
+    assert "ExistingRDD[total#" not in bands._jdf.queryExecution().executedPlan().toString()
+
+
 def test_equal_scores_give_auc_50_ks_0_gini_0(spark):
     pairs = spark.createDataFrame([(400, "Y"), (400, "N"), (400, "N")], "total int, rapid string")
     r = S.auc_ks_gini(S.threshold_table(pairs)).first()

score_band_outcomes: count each score once, then find the bands

Symptom: 187 MB were shuffled for 0.10 GB of input, 578 CPU seconds a GB.
Evidence: the score range and the band counts each ran the whole scoring of the incidents, with its registry scan and two shuffles by incident.
Fix: incidents are counted per score and label, and these few rows are stored; range and bands read them.
Effect: at 1 GB of input CPU 1025 -> 689 s, shuffle 1.81 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.20 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4541 -> 2835 s, shuffle 11.33 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.19 GB, longest task 37 -> 42 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 957 -> 632 s, shuffle 1.80 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.20 GB, longest task 26 -> 33 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from triagekit import sqlref as _q
 from triagekit.operators import scoring as S
 from triagekit.plans.reports import _INCIDENT_CTES, incident_frame
+from triagekit.session import materialize
 from triagekit.sources.tables import read_table
 
 #: Threshold at which the confusion matrix is reported by default.
@@ -71,9 +72,11 @@ def quantile_cutoff(spark: SparkSession, tables_dir: str, q: float = 0.4) -> Dat
 
 def score_band_outcomes(spark: SparkSession, tables_dir: str, bands: int = 25) -> DataFrame:
     """Rapid-need counts in equal-width bands of the calculator total, zeros included."""
-    c = card_frame(spark, tables_dir).select("total", "rapid")
-    binned = S.equal_width_bins(c, "total", bands)
-    counts = binned.groupBy(F.col("bin").alias("band"), "rapid").agg(F.count(F.lit(1)).alias("n"))
+    scores = card_frame(spark, tables_dir).groupBy("total", "rapid").agg(F.count(F.lit(1)).alias("n"))
+    # one row per distinct score and label: written once so the range and the
+    # bands read it instead of each re-running the pipeline behind the card
+    binned = S.equal_width_bins(materialize(scores), "total", bands)
+    counts = binned.groupBy(F.col("bin").alias("band"), "rapid").agg(F.sum("n").alias("n"))
     grid = (spark.range(1, bands + 1).select(F.col("id").cast("int").alias("band"))
             .join(spark.createDataFrame([("Y",), ("N",)], "rapid string"), how="cross"))
     return (F.broadcast(grid).join(counts, ["band", "rapid"], "left")
